@@ -16,6 +16,15 @@ from pyspark.sql import functions as F
 from eventlens.functions.time import floor_div
 
 
+def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` treating null as a value of its own (a null key matches a null key)."""
+    keys = list(keys)
+    renamed = right.select(*[F.col(k).alias(f"_r_{i}") for i, k in enumerate(keys)],
+                           *[c for c in right.columns if c not in keys])
+    cond = [left[k].eqNullSafe(renamed[f"_r_{i}"]) for i, k in enumerate(keys)]
+    return left.join(renamed, cond, how).drop(*[f"_r_{i}" for i in range(len(keys))])
+
+
 def running_sum(df: DataFrame, by: Sequence[str], chunk: Column, order: Sequence[str], value: str,
                 out: str) -> DataFrame:
     """Add ``out`` = sum of ``value`` over rows of the same ``by`` key up to and including this row's peers.
@@ -29,7 +38,7 @@ def running_sum(df: DataFrame, by: Sequence[str], chunk: Column, order: Sequence
     before = Window.partitionBy(*by).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*by, "_chunk", F.coalesce(F.sum("_chunk_total").over(before), F.lit(0)).alias("_offset"))
     inside = Window.partitionBy(*by, "_chunk").orderBy(*order)
-    return (staged.join(offsets, by + ["_chunk"])
+    return (join_on_keys(staged, offsets, by + ["_chunk"])
             .withColumn(out, F.col("_offset") + F.sum(value).over(inside))
             .drop("_chunk", "_offset"))
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.time import duration_us, floor_div, ts_micros
-from eventlens.operators.scan import running_sum
+from eventlens.operators.scan import join_on_keys
 
 EXPAND_LIMIT = 24
 CHUNK_WINDOWS = 4096
@@ -52,35 +52,43 @@ def sliding_counts(df: DataFrame, ts: str, size, slide, keys: Sequence[str] = ()
     if first_window is not None:
         lo = F.greatest(lo, first_window)
     keys = list(keys)
-    ranges = (df.select(*keys, lo.alias("_lo"), hi.alias("_hi"))
-              .where(F.col("_lo") <= F.col("_hi"))
-              .groupBy(*keys, "_lo", "_hi").agg(F.count(F.lit(1)).alias("_n")))
     overlap = -(-size_us // slide_us)
+    staged = df.select(*keys, lo.alias("_lo"), hi.alias("_hi"))
+    if first_window is not None:
+        staged = staged.where(F.col("_lo") <= F.col("_hi"))
     if overlap <= EXPAND_LIMIT:
+        ranges = staged.groupBy(*keys, "_lo", "_hi").agg(F.count(F.lit(1)).alias("_n"))
         counted = (ranges.select(*keys, F.explode(F.sequence("_lo", "_hi")).alias("_w"), "_n")
                    .groupBy(*keys, "_w").agg(F.sum("_n").alias(count_col)))
     else:
-        counted = _delta_counts(ranges, keys, count_col)
+        counted = _delta_counts(staged, keys, count_col, max(CHUNK_WINDOWS, 2 * overlap + 2))
     return _with_bounds(counted, "_w", size_us, slide_us, with_start, keys, count_col)
 
 
-def _delta_counts(ranges: DataFrame, keys: list[str], count_col: str) -> DataFrame:
-    edges = F.array(F.struct(F.col("_lo").alias("_w"), F.col("_n").alias("_d")),
-                    F.struct((F.col("_hi") + 1).alias("_w"), (-F.col("_n")).alias("_d")))
-    deltas = (ranges.select(*keys, F.inline(edges))
-              .groupBy(*keys, "_w").agg(F.sum("_d").alias("_d")))
-    # Every chunk a key spans starts with a zero delta, so each chunk can be scanned on its own.
-    span = deltas.groupBy(*keys).agg(F.min("_w").alias("_a"), F.max("_w").alias("_b"))
-    first, last = floor_div(F.col("_a"), CHUNK_WINDOWS) + 1, floor_div(F.col("_b"), CHUNK_WINDOWS)
-    starts = span.where(first <= last).select(*keys, F.explode(F.sequence(first, last)).alias("_c"))
-    starts = starts.select(*keys, (F.col("_c") * CHUNK_WINDOWS).alias("_w"), F.lit(0).cast("long").alias("_d"))
-    points = (deltas.unionByName(starts)
-              .groupBy(*keys, "_w").agg(F.sum("_d").alias("_d")))
-    chunk = floor_div(F.col("_w"), CHUNK_WINDOWS)
-    level = running_sum(points, keys, chunk, ["_w"], "_d", "_level")
-    nxt = Window.partitionBy(*keys, chunk).orderBy("_w")
-    stretches = level.select(*keys, "_w", "_level",
-                             F.coalesce(F.lead("_w").over(nxt), (chunk + 1) * CHUNK_WINDOWS).alias("_next"))
+def _delta_counts(staged: DataFrame, keys: list[str], count_col: str, chunk_windows: int) -> DataFrame:
+    """Window counts from +1 at each row's first window and -1 after its last.
+
+    The window axis is cut into chunks longer than any row's range, so a chunk whose count is positive
+    always holds a change point, and each (key, chunk) is scanned on its own after a prefix over the
+    small per-chunk totals. A hot key is thus spread over its chunks.
+    """
+    edges = F.array(F.struct(F.col("_lo").alias("_w"), F.lit(1).cast("long").alias("_d")),
+                    F.struct((F.col("_hi") + 1).alias("_w"), F.lit(-1).cast("long").alias("_d")))
+    chunk = floor_div(F.col("_w"), chunk_windows)
+    points = (staged.select(*keys, F.inline(edges))
+              .groupBy(*keys, chunk.alias("_c"), "_w").agg(F.sum("_d").alias("_d")))
+    totals = points.groupBy(*keys, "_c").agg(F.sum("_d").alias("_t"), F.min("_w").alias("_first"))
+    before = Window.partitionBy(*keys).orderBy("_c").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*keys, "_c", "_first", F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_off"))
+    inside = Window.partitionBy(*keys, "_c").orderBy("_w")
+    chunk_end = (F.col("_c") + 1) * chunk_windows
+    levels = (join_on_keys(points, offsets, keys + ["_c"])
+              .select(*keys, "_w", (F.col("_off") + F.sum("_d").over(inside)).alias("_level"),
+                      F.coalesce(F.lead("_w").over(inside), chunk_end).alias("_next")))
+    # Before a chunk's first change point, the count is the one carried in from earlier chunks.
+    heads = offsets.where((F.col("_off") > 0) & (F.col("_first") > F.col("_c") * chunk_windows)).select(
+        *keys, (F.col("_c") * chunk_windows).alias("_w"), F.col("_off").alias("_level"), F.col("_first").alias("_next"))
+    stretches = levels.unionByName(heads)
     return (stretches.where(F.col("_level") > 0)
             .select(*keys, F.explode(F.sequence("_w", F.col("_next") - 1)).alias("_w"),
                     F.col("_level").alias(count_col)))

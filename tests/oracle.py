@@ -1,13 +1,16 @@
-"""Compare a Spark result with a DuckDB statement over the same Parquet tables."""
+"""Compare a Spark result with a DuckDB statement over the same Parquet tables.
+
+The Spark result is written to Parquet and compared inside DuckDB as multisets (EXCEPT ALL both ways),
+so large results are checked without pulling rows into Python.
+"""
 
 from __future__ import annotations
 
 import glob
-import math
 import os
+import tempfile
 
 import duckdb
-import pandas as pd
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
@@ -19,38 +22,32 @@ def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(value):
-    if value is None:
-        return None
-    if isinstance(value, float):
-        if math.isnan(value):
-            return None
-        return round(value, 6)
-    if isinstance(value, pd.Timestamp):
-        return value.tz_localize(None).isoformat() if value.tzinfo else value.isoformat()
-    if hasattr(value, "isoformat"):
-        return pd.Timestamp(value).isoformat()
-    if hasattr(value, "item"):
-        return _norm(value.item())
-    return value
-
-
-def rows_of(frame: pd.DataFrame, columns) -> list[tuple]:
-    out = []
-    for rec in frame[list(columns)].itertuples(index=False, name=None):
-        out.append(tuple(_norm(v) for v in rec))
-    return sorted(out, key=lambda r: tuple((v is None, str(type(v)), v if v is not None else 0) for v in r))
-
-
-def spark_rows(df) -> pd.DataFrame:
-    return pd.DataFrame([r.asDict() for r in df.collect()], columns=df.columns)
-
-
-def assert_same(spark_df, con: duckdb.DuckDBPyConnection, sql: str):
-    expected = con.execute(sql).df()
-    got = spark_rows(spark_df)
-    assert list(got.columns) == list(expected.columns), (list(got.columns), list(expected.columns))
-    g, e = rows_of(got, got.columns), rows_of(expected, got.columns)
-    assert len(g) == len(e), f"{len(g)} rows, expected {len(e)}"
-    for a, b in zip(g, e):
-        assert a == b, f"{a} != {b}"
+def _comparable(col: str, kind: str) -> str:
+    kind = kind.upper()
+    if kind.startswith("TIMESTAMP"):
+        return f"CAST(CAST({col} AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS TIMESTAMP) AS {col}"
+    if kind in ("DOUBLE", "FLOAT", "REAL") or kind.startswith("DECIMAL"):
+        return f"round(CAST({col} AS DOUBLE), 6) AS {col}"
+    return f"{col}"
+
+
+def assert_same(spark_df, con: duckdb.DuckDBPyConnection, sql: str, scratch: str | None = None):
+    """Fail unless the Spark result and the SQL result hold the same rows, duplicates included."""
+    folder = scratch or tempfile.mkdtemp(prefix="oracle-")
+    out = os.path.join(folder, "got")
+    spark_df.write.mode("errorifexists").parquet(out)
+    expected = con.execute(f"CREATE OR REPLACE TEMP TABLE expected AS {sql}")
+    con.execute(f"CREATE OR REPLACE TEMP VIEW got AS SELECT * FROM read_parquet('{out}/*.parquet')")
+    got_cols = [r[0] for r in con.execute("DESCRIBE got").fetchall()]
+    exp_desc = con.execute("DESCRIBE expected").fetchall()
+    exp_cols = [r[0] for r in exp_desc]
+    assert got_cols == exp_cols, (got_cols, exp_cols)
+    kinds = {r[0]: r[1] for r in exp_desc}
+    proj = ", ".join(_comparable(c, kinds[c]) for c in exp_cols)
+    n_got = con.execute("SELECT count(*) FROM got").fetchone()[0]
+    n_exp = con.execute("SELECT count(*) FROM expected").fetchone()[0]
+    missing = con.execute(f"SELECT {proj} FROM expected EXCEPT ALL SELECT {proj} FROM got").fetchmany(5)
+    extra = con.execute(f"SELECT {proj} FROM got EXCEPT ALL SELECT {proj} FROM expected").fetchmany(5)
+    assert not missing and not extra and n_got == n_exp, (
+        f"{n_got} rows, expected {n_exp}; missing {missing}; unexpected {extra}")
+    return n_got
