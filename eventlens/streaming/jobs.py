@@ -10,12 +10,12 @@ have time >= the current high water minus the allowance, so everything older tha
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlens.functions.hashing import bitmap_offset
-from eventlens.functions.time import duration_us, floor_div, millis_to_ts, seconds_to_ts, ts_micros
+from eventlens.functions.time import duration_us, floor_div, local_day, millis_to_ts, seconds_to_ts, ts_micros
 from eventlens.operators.clicks import CAP_MESSAGE
 from eventlens.operators.lateness import first_open_window, is_late_row, late_for_all_windows
 from eventlens.operators.logins import fail_bursts, fail_pairs_by_arrival, fail_pairs_by_event_time
@@ -343,3 +343,268 @@ class ReconciliationStream(StreamJob):
 
     def result(self) -> DataFrame:
         return self.versions.latest(["tx_id"]).drop("batch")
+
+
+class ClickCapStream(StreamJob):
+    """The daily click cap and blacklist over a stream of ad clicks; no click is ever dropped for lateness.
+
+    State per (user, ad, local day) is its first cap + 1 clicks in (time, seq) order: no later click can
+    change the cap or the warning without displacing one of them, so the state stays bounded however
+    many clicks a bot sends. A batch re-ranks its clicks against that state; clicks ranked within the cap
+    pass to ``capped``, and each group that holds a click number cap + 1 gets a (possibly corrected)
+    warning version.
+    """
+
+    KEYS = ["user_id", "ad_id", "day"]
+
+    def __init__(self, spark, work_dir, folder, cap=100, tz_hours=8, files_per_batch=1):
+        super().__init__(spark, work_dir)
+        self.folder, self.cap, self.tz, self.files = folder, cap, tz_hours, files_per_batch
+        self.state = self.table("state", T.StructType([
+            T.StructField("user_id", T.LongType()), T.StructField("ad_id", T.LongType()),
+            T.StructField("day", T.DateType()), T.StructField("epoch_s", T.LongType()), T.StructField("seq", T.LongType())]))
+        self.capped = self.table("capped", SCHEMAS["ad_clicks"])
+        self.warnings = self.table("warnings", T.StructType([
+            T.StructField("user_id", T.LongType()), T.StructField("ad_id", T.LongType()), T.StructField("day", T.DateType()),
+            T.StructField("warned_at", T.TimestampType()), T.StructField("message", T.StringType())]))
+
+    def stream(self):
+        return source(self.spark, self.folder, "ad_clicks", self.files)
+
+    def handle(self, batch, batch_id):
+        clicks = batch.withColumn("day", local_day(F.col("epoch_s"), self.tz)).withColumn("_new", F.lit(True))
+        touched = clicks.select(*self.KEYS).distinct()
+        old = (self.state.latest(self.KEYS, batch_id - 1).drop("batch").join(touched, self.KEYS, "left_semi")
+               .withColumn("_new", F.lit(False)))
+        combined = clicks.unionByName(old, allowMissingColumns=True)
+        ranked = combined.withColumn("_n", F.row_number().over(
+            Window.partitionBy(*self.KEYS).orderBy("epoch_s", "seq", F.desc("_new"))))
+        ranked = ranked.where(F.col("_n") <= self.cap + 1)
+        self.state.write(ranked.select(*self.KEYS, "epoch_s", "seq"), batch_id)
+        self.capped.write(ranked.where(F.col("_new") & (F.col("_n") <= self.cap)), batch_id)
+        self.warnings.write(ranked.where(F.col("_n") == self.cap + 1).select(
+            *self.KEYS, F.timestamp_seconds("epoch_s").alias("warned_at"),
+            F.lit(CAP_MESSAGE.format(cap=self.cap)).alias("message")), batch_id)
+
+    def result(self) -> DataFrame:
+        return self.warnings.latest(self.KEYS).drop("batch")
+
+
+LOGIN_EVENTS = T.StructType([SCHEMAS["logins"][c] for c in ("user_id", "event_type", "epoch_s", "seq")])
+PAIR_ALERTS = T.StructType([
+    T.StructField("user_id", T.LongType()), T.StructField("first_fail", T.TimestampType()),
+    T.StructField("last_fail", T.TimestampType()), T.StructField("seq", T.LongType()), T.StructField("message", T.StringType())])
+
+
+class LoginPairsByArrivalStream(StreamJob):
+    """Arrival-order failure pairs; the state is each user's last arrived event."""
+
+    def __init__(self, spark, work_dir, folder, within="2 seconds", files_per_batch=1):
+        super().__init__(spark, work_dir)
+        self.folder, self.within, self.files = folder, within, files_per_batch
+        self.last = self.table("last_event", LOGIN_EVENTS)
+        self.alerts = self.table("alerts", PAIR_ALERTS)
+
+    def stream(self):
+        return source(self.spark, self.folder, "logins", self.files)
+
+    def handle(self, batch, batch_id):
+        ev = batch.select("user_id", "event_type", "epoch_s", "seq")
+        old = self.last.latest(["user_id"], batch_id - 1).drop("batch").join(ev.select("user_id").distinct(), "user_id", "left_semi")
+        combined = ev.unionByName(old)
+        self.alerts.write(fail_pairs_by_arrival(combined, self.within), batch_id)
+        newest = combined.groupBy("user_id").agg(F.max_by(F.struct("event_type", "epoch_s", "seq"), "seq").alias("e"))
+        self.last.write(newest.select("user_id", "e.event_type", "e.epoch_s", "e.seq"), batch_id)
+
+    def result(self) -> DataFrame:
+        return self.alerts.read().drop("batch")
+
+
+class _AcceptedHistory(StreamJob):
+    """Keeps the rows that are not late (time >= earlier-arrived high water - allowance) as a history."""
+
+    TABLE = "logins"
+    COLUMNS = ("user_id", "event_type", "epoch_s", "seq")
+
+    def __init__(self, spark, work_dir, folder, allowance, files_per_batch=1):
+        super().__init__(spark, work_dir)
+        self.folder, self.allowance, self.files = folder, allowance, files_per_batch
+        self.history = self.table("accepted", T.StructType([SCHEMAS[self.TABLE][c] for c in self.COLUMNS]))
+
+    def stream(self):
+        return source(self.spark, self.folder, self.TABLE, self.files)
+
+    def accept(self, batch, batch_id):
+        timed = batch.withColumn("ts", F.timestamp_seconds("epoch_s")).withColumn("_t", ts_micros("ts"))
+        marked = with_prior_max(timed, self.high_water.before(batch_id), "_t")
+        self.high_water.record(timed, "_t", batch_id)
+        self.history.write(marked.where(~is_late_row("ts", F.col("_prior_max_us"), self.allowance)), batch_id)
+        allow = duration_us(self.allowance)
+        return self.horizon_us(batch_id - 1, allow), self.horizon_us(batch_id, allow)
+
+
+def _between(col_us, old, new):
+    """old <= col < new, in microseconds; no lower bound when old is None."""
+    cond = col_us < F.lit(new)
+    return cond if old is None else cond & (col_us >= F.lit(old))
+
+
+class LoginPairsByEventTimeStream(_AcceptedHistory):
+    """Event-time failure pairs with an out-of-order allowance; a pair is emitted once its second
+    failure is older than the horizon, when nothing can arrive between the two any more."""
+
+    def __init__(self, spark, work_dir, folder, within="2 seconds", allowance="3 seconds", files_per_batch=1):
+        super().__init__(spark, work_dir, folder, allowance, files_per_batch)
+        self.within = within
+        self.alerts = self.table("alerts", T.StructType([f for f in PAIR_ALERTS.fields if f.name != "seq"]))
+        self.horizon_log = self.table("horizon", T.StructType([T.StructField("h", T.LongType())]))
+
+    def _pairs_since(self, rows, old):
+        if old is not None:
+            rows = rows.where(F.col("epoch_s") * 1_000_000 >= F.lit(old - duration_us(self.within)))
+        return fail_pairs_by_event_time(rows, self.within)
+
+    def handle(self, batch, batch_id):
+        old, new = self.accept(batch, batch_id)
+        if new is None:
+            return
+        pairs = self._pairs_since(self.history.read(batch_id).drop("batch"), old)
+        self.alerts.write(pairs.where(_between(F.unix_micros("last_fail"), old, new)), batch_id)
+
+    def result(self) -> DataFrame:
+        last = self.high_water.before(1 << 62)
+        emitted = self.alerts.read().drop("batch")
+        if last is None:
+            return emitted
+        h = last - duration_us(self.allowance)
+        rest = self._pairs_since(self.history.read().drop("batch"), h).where(F.unix_micros("last_fail") >= F.lit(h))
+        return emitted.unionByName(rest)
+
+
+class LoginBurstsStream(_AcceptedHistory):
+    """Failure bursts with an out-of-order allowance; a burst is emitted once its whole span is older
+    than the horizon. The bursts of users with failures near the horizon are recomputed from their
+    accepted history, since a burst's start depends on the run of failures before it."""
+
+    def __init__(self, spark, work_dir, folder, within="2 seconds", allowance="3 seconds", files_per_batch=1):
+        super().__init__(spark, work_dir, folder, allowance, files_per_batch)
+        self.within = within
+        self.alerts = self.table("alerts", T.StructType([
+            T.StructField("user_id", T.LongType()), T.StructField("first_fail", T.TimestampType()),
+            T.StructField("last_fail", T.TimestampType()), T.StructField("fails", T.LongType()),
+            T.StructField("message", T.StringType())]))
+
+    def _bursts(self, history, since_us):
+        if since_us is not None:
+            active = history.where((F.col("event_type") == "fail")
+                                   & (F.col("epoch_s") * 1_000_000 >= F.lit(since_us - duration_us(self.within))))
+            history = history.join(active.select("user_id").distinct(), "user_id", "left_semi")
+        return fail_bursts(history, self.within)
+
+    def handle(self, batch, batch_id):
+        old, new = self.accept(batch, batch_id)
+        if new is None:
+            return
+        span_end = F.unix_micros("first_fail") + F.lit(duration_us(self.within))
+        bursts = self._bursts(self.history.read(batch_id).drop("batch"), old)
+        self.alerts.write(bursts.where(_between(span_end, old, new)), batch_id)
+
+    def result(self) -> DataFrame:
+        last = self.high_water.before(1 << 62)
+        emitted = self.alerts.read().drop("batch")
+        if last is None:
+            return emitted
+        h = last - duration_us(self.allowance)
+        span_end = F.unix_micros("first_fail") + F.lit(duration_us(self.within))
+        return emitted.unionByName(self._bursts(self.history.read().drop("batch"), h).where(span_end >= F.lit(h)))
+
+
+MATCH_SCHEMA = T.StructType([
+    T.StructField("order_id", T.LongType()), T.StructField("create_time", T.TimestampType()),
+    T.StructField("pay_time", T.TimestampType()), T.StructField("status", T.StringType()),
+    T.StructField("message", T.StringType())])
+
+
+class OrderPayMatchStream(_AcceptedHistory):
+    """Create-to-pay matching; a create is decided once the horizon reaches create + within, then
+    written once to ``matched`` or ``timeouts`` and never revised."""
+
+    TABLE = "order_events"
+    COLUMNS = ("order_id", "event_type", "epoch_s", "seq")
+
+    def __init__(self, spark, work_dir, folder, within="15 minutes", allowance="0 seconds", files_per_batch=1):
+        super().__init__(spark, work_dir, folder, allowance, files_per_batch)
+        self.within = within
+        self.matched = self.table("matched", MATCH_SCHEMA)
+        self.timeouts = self.table("timeouts", MATCH_SCHEMA)
+
+    def _decided(self, history, old, new):
+        deadline = F.col("epoch_s") * 1_000_000 + F.lit(duration_us(self.within))
+        due = deadline <= F.lit(new) if new is not None else F.lit(True)
+        if old is not None:
+            due = due & (deadline > F.lit(old))
+        orders = history.where((F.col("event_type") == "create") & due).select("order_id").distinct()
+        result = match_create_to_pay(history.join(orders, "order_id", "left_semi"), self.within)
+        deadline_ts = F.unix_micros("create_time") + F.lit(duration_us(self.within))
+        keep = deadline_ts <= F.lit(new) if new is not None else F.lit(True)
+        return result.where(keep if old is None else keep & (deadline_ts > F.lit(old)))
+
+    def handle(self, batch, batch_id):
+        old, new = self.accept(batch, batch_id)
+        if new is None:
+            return
+        decided = self._decided(self.history.read(batch_id).drop("batch"), old, new)
+        self.matched.write(decided.where(F.col("status") == "matched"), batch_id)
+        self.timeouts.write(decided.where(F.col("status") == "timeout"), batch_id)
+
+    def result(self) -> DataFrame:
+        done = self.matched.read().unionByName(self.timeouts.read()).drop("batch")
+        last = self.high_water.before(1 << 62)
+        if last is None:
+            return done
+        rest = self._decided(self.history.read().drop("batch"), last - duration_us(self.allowance), None)
+        return done.unionByName(rest)
+
+
+class ReceiptPairsStream(StreamJob):
+    """The payment-to-receipt interval join over two streams, dropping rows late within their own table.
+
+    New payments join every receipt so far, and earlier payments join the new receipts, so each pair
+    is written exactly once, in the batch where its later side arrives.
+    """
+
+    def __init__(self, spark, work_dir, orders_folder, receipts_folder, allowance="0 seconds",
+                 lower="-15 seconds", upper="5 seconds", files_per_batch=1):
+        super().__init__(spark, work_dir)
+        self.orders_folder, self.receipts_folder, self.files = orders_folder, receipts_folder, files_per_batch
+        self.allowance, self.lower, self.upper = allowance, lower, upper
+        self.hw_receipts = HighWater(spark, f"{self.work}/state/high_water_receipts")
+        self.pays = self.table("pays", T.StructType([EVENT_SCHEMA[c] for c in ("tx_id", "order_id", "pay_s", "pay_seq")]))
+        self.receipts = self.table("receipts", T.StructType([EVENT_SCHEMA[c] for c in ("tx_id", "receipt_s", "receipt_seq", "pay_channel")]))
+        self.pairs = self.table("pairs", T.StructType([RECON_SCHEMA[c] for c in
+                                                       ("tx_id", "order_id", "pay_time", "pay_seq", "receipt_time",
+                                                        "receipt_seq", "pay_channel")]))
+
+    def stream(self):
+        return tagged_union(source(self.spark, self.orders_folder, "order_events", self.files),
+                            source(self.spark, self.receipts_folder, "receipts", self.files))
+
+    def _accepted(self, rows, hw, batch_id):
+        timed = rows.withColumn("ts", F.timestamp_seconds("epoch_s")).withColumn("_t", ts_micros("ts"))
+        marked = with_prior_max(timed, hw.before(batch_id), "_t")
+        hw.record(timed, "_t", batch_id)
+        return marked.where(~is_late_row("ts", F.col("_prior_max_us"), self.allowance))
+
+    def handle(self, batch, batch_id):
+        orders = self._accepted(batch.where(F.col("_src") == 0), self.high_water, batch_id)
+        receipts = self._accepted(batch.where(F.col("_src") == 1), self.hw_receipts, batch_id)
+        self.pays.write(payments_of(orders), batch_id)
+        self.receipts.write(receipts_of(receipts), batch_id)
+        new_pays = self.pays.read(batch_id).where(F.col("batch") == batch_id).drop("batch")
+        new_receipts = self.receipts.read(batch_id).where(F.col("batch") == batch_id).drop("batch")
+        pairs = interval_join(new_pays, self.receipts.read(batch_id).drop("batch"), self.lower, self.upper).unionByName(
+            interval_join(self.pays.read(batch_id - 1).drop("batch"), new_receipts, self.lower, self.upper))
+        self.pairs.write(pairs, batch_id)
+
+    def result(self) -> DataFrame:
+        return self.pairs.read().drop("batch")

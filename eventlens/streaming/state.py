@@ -4,6 +4,9 @@ A batch's rows go to ``data/batch=<id>/attempt=<uuid>``; a row (id, attempt) is
 ``commits``. Readers see only committed attempts (the first one if a batch was ever committed twice),
 and a batch that is already committed is skipped when Spark replays it after a restart. Nothing is
 ever deleted or overwritten, so a crash mid-write leaves only an uncommitted attempt that no reader sees.
+
+The commit log is read once per table object and then kept up to date by its own writes, so a
+micro-batch costs no extra Spark jobs for bookkeeping.
 """
 
 from __future__ import annotations
@@ -22,17 +25,23 @@ class BatchTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
         self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
-
-    def _commits(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.path}/commits")
-        except Exception as err:  # no commit yet
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return self.spark.createDataFrame([], COMMIT_SCHEMA)
-            raise
+        self._chosen: dict[int, str] | None = None
+
+    def _commits(self) -> dict[int, str]:
+        if self._chosen is None:
+            try:
+                rows = (self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.path}/commits")
+                        .groupBy("batch").agg(F.min("attempt").alias("attempt")).collect())
+            except Exception as err:
+                if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+                    raise
+                rows = []
+            # One small row per committed micro-batch.
+            self._chosen = {r["batch"]: r["attempt"] for r in rows}
+        return self._chosen
 
     def is_committed(self, batch_id: int) -> bool:
-        return bool(self._commits().where(F.col("batch") == batch_id).limit(1).count())
+        return batch_id in self._commits()
 
     def write(self, df: DataFrame, batch_id: int) -> bool:
         """Write ``df`` as batch ``batch_id`` unless that batch is already committed."""
@@ -43,23 +52,22 @@ class BatchTable:
             f"{self.path}/data/batch={batch_id}/attempt={attempt}")
         (self.spark.createDataFrame([(batch_id, attempt)], COMMIT_SCHEMA).coalesce(1)
          .write.mode("append").parquet(f"{self.path}/commits"))
+        self._commits()[batch_id] = attempt
         return True
 
     def read(self, upto: int | None = None) -> DataFrame:
         """All committed rows, with their ``batch`` id; only batches <= ``upto`` when given."""
-        chosen = self._commits().groupBy("batch").agg(F.min("attempt").alias("attempt"))
-        if upto is not None:
-            chosen = chosen.where(F.col("batch") <= upto)
+        chosen = {b: a for b, a in self._commits().items() if upto is None or b <= upto}
+        with_batch = T.StructType(self.schema.fields + [COMMIT_SCHEMA["batch"]])
+        if not chosen:
+            return self.spark.createDataFrame([], with_batch)
+        paths = [f"{self.path}/data/batch={b}/attempt={a}" for b, a in sorted(chosen.items())]
         full = T.StructType(self.schema.fields + COMMIT_SCHEMA.fields)
-        if not chosen.limit(1).count():
-            return self.spark.createDataFrame([], T.StructType(self.schema.fields + [COMMIT_SCHEMA["batch"]]))
-        data = (self.spark.read.schema(full).option("basePath", f"{self.path}/data")
-                .parquet(f"{self.path}/data"))
-        # One commit row per batch: small, and bounded by the number of micro-batches.
-        return data.join(F.broadcast(chosen), ["batch", "attempt"], "left_semi").drop("attempt")
+        data = self.spark.read.schema(full).option("basePath", f"{self.path}/data").parquet(*paths)
+        return data.drop("attempt")
 
     def latest(self, keys: list[str], upto: int | None = None) -> DataFrame:
-        """For a table of versions, the row of each key from its newest batch."""
+        """For a table of versions, the rows of each key from its newest batch."""
         rows = self.read(upto)
         newest = rows.groupBy(*keys).agg(F.max("batch").alias("batch"))
         return rows.join(newest, keys + ["batch"], "left_semi")
@@ -72,10 +80,21 @@ class HighWater:
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = BatchTable(spark, path, self.SCHEMA)
+        self._values: dict[int, int | None] | None = None
+
+    def _all(self) -> dict[int, int | None]:
+        if self._values is None:
+            rows = self.table.read().collect()
+            self._values = {r["batch"]: r["max_us"] for r in rows}
+        return self._values
 
     def before(self, batch_id: int) -> int | None:
-        rows = self.table.read(batch_id - 1).agg(F.max("max_us")).collect()
-        return rows[0][0] if rows else None
+        vals = [v for b, v in self._all().items() if b < batch_id and v is not None]
+        return max(vals) if vals else None
 
     def record(self, df: DataFrame, col: str, batch_id: int) -> None:
-        self.table.write(df.agg(F.max(col).alias("max_us")), batch_id)
+        if batch_id in self._all():
+            return
+        value = df.agg(F.max(col)).first()[0]
+        self.table.write(self.table.spark.createDataFrame([(value,)], self.SCHEMA), batch_id)
+        self._all()[batch_id] = value
