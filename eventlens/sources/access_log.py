@@ -31,7 +31,7 @@ def parse_access_log(lines: DataFrame, line: str = "line", seq: str = "seq", on_
     if on_error not in ("reject", "fail"):
         raise ValueError("on_error must be 'reject' or 'fail'")
     fields = F.split(F.col(line), " ", -1)
-    ts = F.when(F.size(fields) >= 7, _log_time(fields[3]))
+    ts = F.when(F.size(fields) >= 7, _log_time(F.get(fields, 3)))
     staged = lines.select(seq, line, fields.alias("_f"), ts.alias("ts"))
     ok = F.col("ts").isNotNull()
     if on_error == "fail":
@@ -39,11 +39,11 @@ def parse_access_log(lines: DataFrame, line: str = "line", seq: str = "seq", on_
                                                                F.col(seq).cast("string")))).otherwise(F.lit(True)))
     return staged.select(
         seq,
-        F.when(ok, F.col("_f")[0]).alias("ip"),
-        F.when(ok, F.col("_f")[1]).alias("user_id"),
+        F.when(ok, F.get(F.col("_f"), 0)).alias("ip"),
+        F.when(ok, F.get(F.col("_f"), 1)).alias("user_id"),
         "ts",
-        F.when(ok, F.col("_f")[5]).alias("method"),
-        F.when(ok, F.col("_f")[6]).alias("url"),
+        F.when(ok, F.get(F.col("_f"), 5)).alias("method"),
+        F.when(ok, F.get(F.col("_f"), 6)).alias("url"),
         (~ok).alias("rejected"),
         F.when(~ok, F.col(line)).alias("line"),
     )

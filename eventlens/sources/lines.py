@@ -44,7 +44,7 @@ def parse_lines(lines: DataFrame, layout: Sequence[tuple[str, str]] | str, sep:
     ok = F.size("_p") == len(layout)
     typed = []
     for i, (name, kind) in enumerate(layout):
-        raw = F.col("_p")[i]
+        raw = F.get(F.col("_p"), i)
         if kind == "string":
             typed.append(F.when(raw != "", raw).alias(name))
         else:
