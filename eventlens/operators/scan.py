@@ -30,31 +30,35 @@ def running_sum(df: DataFrame, by: Sequence[str], chunk: Column, order: Sequence
     """Add ``out`` = sum of ``value`` over rows of the same ``by`` key up to and including this row's peers.
 
     Rows are ordered by ``chunk`` (a coarse, monotone function of the order) and then ``order``; rows equal
-    in all order columns are peers and get the same total.
+    in all order columns are peers and get the same total. The input is shuffled once: the per-chunk
+    totals are read off the chunk-partitioned rows, so both branches share that shuffle.
     """
     by = list(by)
-    staged = df.withColumn("_chunk", chunk)
-    totals = staged.groupBy(*by, "_chunk").agg(F.sum(value).alias("_chunk_total"))
+    part = Window.partitionBy(*by, "_chunk")
+    scanned = df.withColumn("_chunk", chunk).select(
+        "*", F.sum(value).over(part.orderBy(*order)).alias("_inside"), F.sum(value).over(part).alias("_chunk_total"))
+    totals = scanned.groupBy(*by, "_chunk").agg(F.first("_chunk_total").alias("_chunk_total"))
     before = Window.partitionBy(*by).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*by, "_chunk", F.coalesce(F.sum("_chunk_total").over(before), F.lit(0)).alias("_offset"))
-    inside = Window.partitionBy(*by, "_chunk").orderBy(*order)
-    return (join_on_keys(staged, offsets, by + ["_chunk"])
-            .withColumn(out, F.col("_offset") + F.sum(value).over(inside))
-            .drop("_chunk", "_offset"))
+    return (join_on_keys(scanned, offsets, by + ["_chunk"])
+            .withColumn(out, F.col("_offset") + F.col("_inside"))
+            .drop("_chunk", "_offset", "_inside", "_chunk_total"))
 
 
 def prior_high_water(df: DataFrame, time_us: str, seq: str, out: str, bucket: int = 1 << 20) -> DataFrame:
     """Add ``out`` = the highest ``time_us`` among rows with a strictly lower ``seq`` (null for the first).
 
     This is the watermark a row sees when rows arrive in ``seq`` order. Arrival positions are cut into
-    buckets of ``bucket`` positions: bucket maxima get a prefix maximum over a table with one row per
-    bucket, and each bucket is then scanned in ``seq`` order on its own.
+    buckets of ``bucket`` positions and each bucket is scanned in ``seq`` order on its own; bucket maxima
+    then get a prefix maximum over a table with one row per bucket. The input is shuffled once.
     """
-    staged = df.withColumn("_bucket", floor_div(F.col(seq), bucket))
-    maxima = staged.groupBy("_bucket").agg(F.max(time_us).alias("_bucket_max"))
+    part = Window.partitionBy("_bucket")
+    inside = part.orderBy(seq).rangeBetween(Window.unboundedPreceding, -1)
+    scanned = df.withColumn("_bucket", floor_div(F.col(seq), bucket)).select(
+        "*", F.max(time_us).over(inside).alias("_within"), F.max(time_us).over(part).alias("_bucket_max"))
+    maxima = scanned.groupBy("_bucket").agg(F.first("_bucket_max").alias("_bucket_max"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carried = maxima.select("_bucket", F.max("_bucket_max").over(before).alias("_carried"))
-    inside = Window.partitionBy("_bucket").orderBy(seq).rangeBetween(Window.unboundedPreceding, -1)
-    return (staged.join(carried, "_bucket")
-            .withColumn(out, F.greatest(F.col("_carried"), F.max(time_us).over(inside)))
-            .drop("_bucket", "_carried"))
+    return (scanned.join(carried, "_bucket")
+            .withColumn(out, F.greatest(F.col("_carried"), F.col("_within")))
+            .drop("_bucket", "_carried", "_within", "_bucket_max"))

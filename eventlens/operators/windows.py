@@ -77,14 +77,18 @@ def _delta_counts(staged: DataFrame, keys: list[str], count_col: str, chunk_wind
     chunk = floor_div(F.col("_w"), chunk_windows)
     points = (staged.select(*keys, F.inline(edges))
               .groupBy(*keys, chunk.alias("_c"), "_w").agg(F.sum("_d").alias("_d")))
-    totals = points.groupBy(*keys, "_c").agg(F.sum("_d").alias("_t"), F.min("_w").alias("_first"))
+    part = Window.partitionBy(*keys, "_c")
+    inside = part.orderBy("_w")
+    chunk_end = (F.col("_c") + 1) * chunk_windows
+    scanned = points.select(*keys, "_c", "_w", F.sum("_d").over(inside).alias("_inside"),
+                            F.coalesce(F.lead("_w").over(inside), chunk_end).alias("_next"),
+                            F.sum("_d").over(part).alias("_t"), F.min("_w").over(part).alias("_first"))
+    # Per-chunk totals come off the chunk-partitioned rows, so both branches share one shuffle.
+    totals = scanned.groupBy(*keys, "_c").agg(F.first("_t").alias("_t"), F.first("_first").alias("_first"))
     before = Window.partitionBy(*keys).orderBy("_c").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*keys, "_c", "_first", F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_off"))
-    inside = Window.partitionBy(*keys, "_c").orderBy("_w")
-    chunk_end = (F.col("_c") + 1) * chunk_windows
-    levels = (join_on_keys(points, offsets, keys + ["_c"])
-              .select(*keys, "_w", (F.col("_off") + F.sum("_d").over(inside)).alias("_level"),
-                      F.coalesce(F.lead("_w").over(inside), chunk_end).alias("_next")))
+    levels = (join_on_keys(scanned.drop("_first"), offsets.drop("_first"), keys + ["_c"])
+              .select(*keys, "_w", (F.col("_off") + F.col("_inside")).alias("_level"), "_next"))
     # Before a chunk's first change point, the count is the one carried in from earlier chunks.
     heads = offsets.where((F.col("_off") > 0) & (F.col("_first") > F.col("_c") * chunk_windows)).select(
         *keys, (F.col("_c") * chunk_windows).alias("_w"), F.col("_off").alias("_level"), F.col("_first").alias("_next"))
