@@ -34,15 +34,15 @@ def running_sum(df: DataFrame, by: Sequence[str], chunk: Column, order: Sequence
     totals are read off the chunk-partitioned rows, so both branches share that shuffle.
     """
     by = list(by)
-    part = Window.partitionBy(*by, "_chunk")
-    scanned = df.withColumn("_chunk", chunk).select(
-        "*", F.sum(value).over(part.orderBy(*order)).alias("_inside"), F.sum(value).over(part).alias("_chunk_total"))
-    totals = scanned.groupBy(*by, "_chunk").agg(F.first("_chunk_total").alias("_chunk_total"))
-    before = Window.partitionBy(*by).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*by, "_chunk", F.coalesce(F.sum("_chunk_total").over(before), F.lit(0)).alias("_offset"))
-    return (join_on_keys(scanned, offsets, by + ["_chunk"])
-            .withColumn(out, F.col("_offset") + F.col("_inside"))
-            .drop("_chunk", "_offset", "_inside", "_chunk_total"))
+    part = Window.partitionBy(*by, "_rs_chunk")
+    scanned = df.withColumn("_rs_chunk", chunk).select(
+        "*", F.sum(value).over(part.orderBy(*order)).alias("_rs_inside"), F.sum(value).over(part).alias("_rs_total"))
+    totals = scanned.groupBy(*by, "_rs_chunk").agg(F.first("_rs_total").alias("_rs_total"))
+    before = Window.partitionBy(*by).orderBy("_rs_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*by, "_rs_chunk", F.coalesce(F.sum("_rs_total").over(before), F.lit(0)).alias("_rs_offset"))
+    return (join_on_keys(scanned, offsets, by + ["_rs_chunk"])
+            .withColumn(out, F.col("_rs_offset") + F.col("_rs_inside"))
+            .drop("_rs_chunk", "_rs_offset", "_rs_inside", "_rs_total"))
 
 
 def prior_high_water(df: DataFrame, time_us: str, seq: str, out: str, bucket: int = 1 << 20) -> DataFrame:
@@ -52,13 +52,13 @@ def prior_high_water(df: DataFrame, time_us: str, seq: str, out: str, bucket: in
     buckets of ``bucket`` positions and each bucket is scanned in ``seq`` order on its own; bucket maxima
     then get a prefix maximum over a table with one row per bucket. The input is shuffled once.
     """
-    part = Window.partitionBy("_bucket")
+    part = Window.partitionBy("_hw_bucket")
     inside = part.orderBy(seq).rangeBetween(Window.unboundedPreceding, -1)
-    scanned = df.withColumn("_bucket", floor_div(F.col(seq), bucket)).select(
-        "*", F.max(time_us).over(inside).alias("_within"), F.max(time_us).over(part).alias("_bucket_max"))
-    maxima = scanned.groupBy("_bucket").agg(F.first("_bucket_max").alias("_bucket_max"))
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carried = maxima.select("_bucket", F.max("_bucket_max").over(before).alias("_carried"))
-    return (scanned.join(carried, "_bucket")
-            .withColumn(out, F.greatest(F.col("_carried"), F.col("_within")))
-            .drop("_bucket", "_carried", "_within", "_bucket_max"))
+    scanned = df.withColumn("_hw_bucket", floor_div(F.col(seq), bucket)).select(
+        "*", F.max(time_us).over(inside).alias("_hw_within"), F.max(time_us).over(part).alias("_hw_bucket_max"))
+    maxima = scanned.groupBy("_hw_bucket").agg(F.first("_hw_bucket_max").alias("_hw_bucket_max"))
+    before = Window.orderBy("_hw_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = maxima.select("_hw_bucket", F.max("_hw_bucket_max").over(before).alias("_hw_carried"))
+    return (scanned.join(carried, "_hw_bucket")
+            .withColumn(out, F.greatest(F.col("_hw_carried"), F.col("_hw_within")))
+            .drop("_hw_bucket", "_hw_carried", "_hw_within", "_hw_bucket_max"))

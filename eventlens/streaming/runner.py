@@ -38,6 +38,6 @@ def tagged_union(a: DataFrame, b: DataFrame, tag: str = "_src") -> DataFrame:
 def with_prior_max(batch: DataFrame, carried_us: int | None, time_us: str, seq: str = "seq",
                    out: str = "_prior_max_us") -> DataFrame:
     """Per row, the highest time among earlier-arrived rows: earlier batches (``carried_us``) or lower seq."""
-    marked = prior_high_water(batch, time_us, seq, "_within")
+    marked = prior_high_water(batch, time_us, seq, "_batch_prior")
     carried = F.lit(carried_us).cast("long") if carried_us is not None else F.lit(None).cast("long")
-    return marked.withColumn(out, F.greatest(carried, F.col("_within"))).drop("_within")
+    return marked.withColumn(out, F.greatest(carried, F.col("_batch_prior"))).drop("_batch_prior")
