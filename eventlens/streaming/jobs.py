@@ -29,10 +29,6 @@ from eventlens.streaming.runner import run_batches, source, tagged_union, with_p
 from eventlens.streaming.state import BatchTable, HighWater
 
 
-def _schema(df: DataFrame) -> T.StructType:
-    return df.schema
-
-
 class StreamJob:
     """Base: a work folder, named exactly-once tables, the high-water state and the run loop."""
 
@@ -57,10 +53,6 @@ class StreamJob:
         return None if hw is None else hw - allowance_us
 
 
-def _empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
 class WindowCountsStream(StreamJob):
     """Counts per key and window, maintained as one slice of partial counts per micro-batch.
 

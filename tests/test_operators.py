@@ -8,7 +8,6 @@ from datetime import datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from eventlens.operators.clicks import blacklist_warnings, cap_clicks
 from eventlens.operators.logins import fail_bursts, fail_pairs_by_arrival, fail_pairs_by_event_time

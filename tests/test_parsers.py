@@ -1,7 +1,6 @@
 """Line parsers on small made-up lines, including malformed ones."""
 
 import pytest
-from pyspark.sql.utils import AnalysisException  # noqa: F401
 
 from eventlens.sources.access_log import parse_access_log
 from eventlens.sources.lines import parse_lines
