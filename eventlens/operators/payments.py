@@ -9,8 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.functions.time import duration_us
+from eventlens.functions.time import duration_us, floor_div
+from eventlens.operators.scan import running_sum
+from eventlens.operators.sequence import neighbor
+from eventlens.operators.skew import HOT_KEY_ROWS, split_hot_keys
 
+CHUNK_SECONDS = 3600
 PAIR_COLUMNS = ["tx_id", "order_id", "pay_time", "pay_seq", "receipt_time", "receipt_seq", "pay_channel"]
 
 
@@ -39,7 +43,52 @@ def interval_join(pays: DataFrame, receipts: DataFrame, lower="-15 seconds", upp
         F.timestamp_seconds("receipt_s").alias("receipt_time"), "receipt_seq", "pay_channel")
 
 
-def reconcile(pays: DataFrame, receipts: DataFrame, pay_wait="5 seconds", receipt_wait="3 seconds") -> DataFrame:
+def _flag(cond):
+    return F.when(cond, 1).otherwise(0)
+
+
+def _events(pays: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Both sides as one event table; exact copies folded into one event with multiplicity ``m``."""
+    ev = (pays.select("tx_id", F.lit(0).alias("side"), F.col("pay_s").alias("t"), F.col("pay_seq").alias("s"),
+                      "order_id", F.lit(None).cast("string").alias("pay_channel"))
+          .unionByName(receipts.select("tx_id", F.lit(1).alias("side"), F.col("receipt_s").alias("t"),
+                                       F.col("receipt_seq").alias("s"), F.lit(None).cast("long").alias("order_id"),
+                                       "pay_channel")))
+    return ev.groupBy("tx_id", "side", "t", "s", "order_id", "pay_channel").agg(F.count(F.lit(1)).alias("m"))
+
+
+class _KeyScan:
+    """Ordered scans over each tx_id in one window partition."""
+
+    ORDER = ["t", "side", "s"]
+
+    def __init__(self):
+        self.window = Window.partitionBy("tx_id").orderBy(*self.ORDER)
+
+    def neighbor(self, ev, cols, direction):
+        shift, prefix = (F.lag, "prev_") if direction == "prev" else (F.lead, "next_")
+        return ev.select("*", *[shift(c).over(self.window).alias(prefix + c) for c in cols])
+
+    def running(self, ev, value, out, how="sum"):
+        agg = F.sum if how == "sum" else F.max
+        return ev.withColumn(out, agg(value).over(self.window.rowsBetween(Window.unboundedPreceding, 0)))
+
+
+class _ChunkedScan(_KeyScan):
+    """The same scans over (tx_id, chunk of event time), for tx_ids too big for one task."""
+
+    def __init__(self, chunk_seconds):
+        self.chunk = floor_div(F.col("t"), chunk_seconds)
+
+    def neighbor(self, ev, cols, direction):
+        return neighbor(ev, ["tx_id"], self.ORDER, self.chunk, cols, direction)
+
+    def running(self, ev, value, out, how="sum"):
+        return running_sum(ev, ["tx_id"], self.chunk, self.ORDER, value, out, how)
+
+
+def reconcile(pays: DataFrame, receipts: DataFrame, pay_wait="5 seconds", receipt_wait="3 seconds",
+              chunk_seconds: int = CHUNK_SECONDS, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Match payments and receipts one-to-one per tx_id; every input appears in exactly one output row.
 
     Events of a tx_id are scanned by time, payments first at equal time, then seq. A waiting payment
@@ -50,47 +99,57 @@ def reconcile(pays: DataFrame, receipts: DataFrame, pay_wait="5 seconds", receip
     *linked* to its predecessor when they are of opposite sides and the predecessor has not expired,
     and it matches on arrival exactly when it is linked and its predecessor did not itself match on
     arrival. Within a run of consecutive links that alternates: the 2nd, 4th, ... events of the run
-    match the one before them. That is a handful of window functions per tx_id, with no fold.
+    match the one before them. Exact copies are folded into one event with a multiplicity: the first
+    copy follows the rule above, the middle copies are always displaced, and the last copy waits, so
+    it restarts the alternation for the next event.
+
+    Ordinary tx_ids are scanned in one window partition each. A tx_id with more than ``hot_rows`` events
+    is scanned in two levels over (tx_id, chunk of event time) instead, so it is spread over its chunks.
 
     Columns: tx_id, order_id, pay_time, pay_seq, receipt_time, receipt_seq, pay_channel, status
     ('matched', 'unmatched_pay' or 'unmatched_receipt').
     """
+    ordinary, hot = split_hot_keys(_events(pays, receipts), ["tx_id"], hot_rows)
+    out = _reconcile_events(ordinary, pay_wait, receipt_wait, _KeyScan())
+    if hot is not None:
+        out = out.unionByName(_reconcile_events(hot, pay_wait, receipt_wait, _ChunkedScan(chunk_seconds)))
+    return out
+
+
+def _reconcile_events(ev: DataFrame, pay_wait, receipt_wait, scan: _KeyScan) -> DataFrame:
     pw = None if pay_wait is None else duration_us(pay_wait) // 1_000_000
     rw = None if receipt_wait is None else duration_us(receipt_wait) // 1_000_000
-    ev = (pays.select("tx_id", F.lit(0).alias("side"), F.col("pay_s").alias("t"), F.col("pay_seq").alias("s"),
-                      "order_id", F.lit(None).cast("string").alias("pay_channel"))
-          .unionByName(receipts.select("tx_id", F.lit(1).alias("side"), F.col("receipt_s").alias("t"),
-                                       F.col("receipt_seq").alias("s"), F.lit(None).cast("long").alias("order_id"),
-                                       "pay_channel")))
-    order = Window.partitionBy("tx_id").orderBy("t", "side", "s")
-    ev = ev.select("*", F.row_number().over(order).alias("i"),
-                   F.lag("side").over(order).alias("p_side"), F.lag("t").over(order).alias("p_t"))
+    ev = scan.neighbor(ev, ["side", "t", "s", "m", "order_id", "pay_channel"], "prev")
     alive = F.lit(True)
     if pw is not None or rw is not None:
-        wait = F.when(F.col("p_side") == 0, F.lit(pw)).otherwise(F.lit(rw))
-        alive = wait.isNull() | (F.col("t") - F.col("p_t") <= wait)
-    linked = F.coalesce((F.col("p_side") != F.col("side")) & alive, F.lit(False))
-    upto = Window.partitionBy("tx_id").orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
-    step = Window.partitionBy("tx_id").orderBy("i")
-    ev = ev.withColumn("_start", F.max(F.when(~linked, F.col("i"))).over(upto))
-    ev = ev.withColumn("_hit", F.pmod(F.col("i") - F.col("_start"), F.lit(2)) == 1)
-    ev = ev.select("*", F.lead("_hit").over(step).alias("_next_hit"),
-                   F.lag(F.struct("side", "t", "s", "order_id", "pay_channel")).over(step).alias("_prev"))
+        wait = F.when(F.col("prev_side") == 0, F.lit(pw)).otherwise(F.lit(rw))
+        alive = wait.isNull() | (F.col("t") - F.col("prev_t") <= wait)
+    linked = F.coalesce((F.col("prev_side") != F.col("side")) & alive, F.lit(False))
+    ev = scan.running(ev.withColumn("_one", F.lit(1).cast("long")), "_one", "_i")
+    restart = F.greatest(F.when(~linked, F.col("_i")), F.when(F.col("prev_m") > 1, F.col("_i") - 1))
+    ev = scan.running(ev.withColumn("_restart", restart), "_restart", "_start", how="max")
+    ev = ev.withColumn("_hit", F.pmod(F.col("_i") - F.col("_start"), F.lit(2)) == 1)
+    ev = scan.neighbor(ev, ["_hit"], "next")
+
     pay_first = F.col("side") == 1  # the receipt arrives second, so the payment is the predecessor
     pair = ev.where("_hit").select(
         "tx_id",
-        F.when(pay_first, F.col("_prev.order_id")).otherwise(F.col("order_id")).alias("order_id"),
-        F.timestamp_seconds(F.when(pay_first, F.col("_prev.t")).otherwise(F.col("t"))).alias("pay_time"),
-        F.when(pay_first, F.col("_prev.s")).otherwise(F.col("s")).alias("pay_seq"),
-        F.timestamp_seconds(F.when(pay_first, F.col("t")).otherwise(F.col("_prev.t"))).alias("receipt_time"),
-        F.when(pay_first, F.col("s")).otherwise(F.col("_prev.s")).alias("receipt_seq"),
-        F.when(pay_first, F.col("pay_channel")).otherwise(F.col("_prev.pay_channel")).alias("pay_channel"),
+        F.when(pay_first, F.col("prev_order_id")).otherwise(F.col("order_id")).alias("order_id"),
+        F.timestamp_seconds(F.when(pay_first, F.col("prev_t")).otherwise(F.col("t"))).alias("pay_time"),
+        F.when(pay_first, F.col("prev_s")).otherwise(F.col("s")).alias("pay_seq"),
+        F.timestamp_seconds(F.when(pay_first, F.col("t")).otherwise(F.col("prev_t"))).alias("receipt_time"),
+        F.when(pay_first, F.col("s")).otherwise(F.col("prev_s")).alias("receipt_seq"),
+        F.when(pay_first, F.col("pay_channel")).otherwise(F.col("prev_pay_channel")).alias("pay_channel"),
         F.lit("matched").alias("status"))
+    hit, taken = F.col("_hit"), F.coalesce(F.col("next__hit"), F.lit(False))
+    left_over = F.when(F.col("m") == 1, _flag(~hit & ~taken)).otherwise(
+        _flag(~hit) + (F.col("m") - 2) + _flag(~taken)).cast("int")
     is_pay = F.col("side") == 0
-    alone = ev.where(~F.col("_hit") & ~F.coalesce(F.col("_next_hit"), F.lit(False))).select(
+    alone = ev.where(left_over > 0).select(
         "tx_id", F.when(is_pay, F.col("order_id")).alias("order_id"),
         F.when(is_pay, F.timestamp_seconds("t")).alias("pay_time"), F.when(is_pay, F.col("s")).alias("pay_seq"),
         F.when(~is_pay, F.timestamp_seconds("t")).alias("receipt_time"), F.when(~is_pay, F.col("s")).alias("receipt_seq"),
         F.when(~is_pay, F.col("pay_channel")).alias("pay_channel"),
-        F.when(is_pay, F.lit("unmatched_pay")).otherwise(F.lit("unmatched_receipt")).alias("status"))
+        F.when(is_pay, F.lit("unmatched_pay")).otherwise(F.lit("unmatched_receipt")).alias("status"),
+        F.explode(F.array_repeat(F.lit(0), left_over)).alias("_copy")).drop("_copy")
     return pair.unionByName(alone)

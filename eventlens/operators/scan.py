@@ -26,22 +26,30 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
 
 
 def running_sum(df: DataFrame, by: Sequence[str], chunk: Column, order: Sequence[str], value: str,
-                out: str) -> DataFrame:
-    """Add ``out`` = sum of ``value`` over rows of the same ``by`` key up to and including this row's peers.
+                out: str, how: str = "sum") -> DataFrame:
+    """Add ``out`` = sum (or max, with ``how="max"``) of ``value`` over rows of the same ``by`` key up to
+    and including this row's peers.
 
     Rows are ordered by ``chunk`` (a coarse, monotone function of the order) and then ``order``; rows equal
     in all order columns are peers and get the same total. The input is shuffled once: the per-chunk
     totals are read off the chunk-partitioned rows, so both branches share that shuffle.
     """
+    if how not in ("sum", "max"):
+        raise ValueError("how must be 'sum' or 'max'")
+    agg = F.sum if how == "sum" else F.max
     by = list(by)
     part = Window.partitionBy(*by, "_rs_chunk")
     scanned = df.withColumn("_rs_chunk", chunk).select(
-        "*", F.sum(value).over(part.orderBy(*order)).alias("_rs_inside"), F.sum(value).over(part).alias("_rs_total"))
+        "*", agg(value).over(part.orderBy(*order)).alias("_rs_inside"), agg(value).over(part).alias("_rs_total"))
     totals = scanned.groupBy(*by, "_rs_chunk").agg(F.first("_rs_total").alias("_rs_total"))
     before = Window.partitionBy(*by).orderBy("_rs_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*by, "_rs_chunk", F.coalesce(F.sum("_rs_total").over(before), F.lit(0)).alias("_rs_offset"))
+    carried = agg("_rs_total").over(before)
+    offsets = totals.select(*by, "_rs_chunk",
+                            (F.coalesce(carried, F.lit(0)) if how == "sum" else carried).alias("_rs_offset"))
+    combined = (F.col("_rs_offset") + F.col("_rs_inside") if how == "sum"
+                else F.greatest(F.col("_rs_offset"), F.col("_rs_inside")))
     return (join_on_keys(scanned, offsets, by + ["_rs_chunk"])
-            .withColumn(out, F.col("_rs_offset") + F.col("_rs_inside"))
+            .withColumn(out, combined)
             .drop("_rs_chunk", "_rs_offset", "_rs_inside", "_rs_total"))
 
 

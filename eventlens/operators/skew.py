@@ -1,0 +1,29 @@
+"""Splitting hot keys from ordinary ones.
+
+A per-key window is the cheapest plan while every key fits a task. Keys with more rows than a
+threshold are routed to a chunked (two-level) form of the same computation, so one hot key is spread
+over many tasks while the ordinary keys keep the short plan.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+HOT_KEY_ROWS = 100_000
+
+
+def split_hot_keys(df: DataFrame, keys: Sequence[str], threshold: int = HOT_KEY_ROWS) -> tuple[DataFrame, DataFrame | None]:
+    """Rows of ordinary keys, and rows of keys holding more than ``threshold`` rows (None if there are none).
+
+    Counting rows per key is one partially aggregated pass; the hot keys are then separated with
+    anti and semi joins only when some exist.
+    """
+    keys = list(keys)
+    hot = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+           .where(F.col("_rows") > threshold).select(*keys))
+    if not hot.limit(1).count():
+        return df, None
+    return df.join(hot, keys, "left_anti"), df.join(hot, keys, "left_semi")

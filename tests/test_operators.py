@@ -255,18 +255,50 @@ def brute_reconcile(events, pw, rw):
     return sorted(out)
 
 
+def copies(spark, pays, receipts):
+    """Payments and receipts where some rows are delivered twice (same seq)."""
+    p = [(o, "pay", tx, T0 + t, s) for s, (o, tx, t) in enumerate(pays)]
+    r = [(tx, "card", T0 + t, s) for s, (tx, t) in enumerate(receipts)]
+    p += [row for row in p if row[4] % 4 == 0] + [row for row in p if row[4] % 9 == 0]
+    r += [row for row in r if row[3] % 3 == 0]
+    return (payments_of(spark.createDataFrame(p, "order_id long, event_type string, tx_id string, epoch_s long, seq long")),
+            receipts_of(spark.createDataFrame(r, "tx_id string, pay_channel string, epoch_s long, seq long")),
+            p, r)
+
+
 @pytest.mark.parametrize("pw,rw", [(5, 3), (None, None)])
-def test_reconcile_matches_event_by_event_scan(spark, pw, rw):
-    rnd = random.Random(11)
-    pays = [(i, "x", rnd.randint(0, 60)) for i in range(40)]
-    recs = [("x", rnd.randint(0, 60)) for _ in range(40)]
-    p, r = pay_receipt(spark, pays, recs)
-    got = reconcile(p, r, pw and f"{pw} seconds", rw and f"{rw} seconds").collect()
+@pytest.mark.parametrize("seed,hot_rows", [(11, 100_000), (12, 3)])
+def test_reconcile_matches_event_by_event_scan(spark, pw, rw, seed, hot_rows):
+    rnd = random.Random(seed)
+    pays = [(i, "x" if i % 2 else "y", rnd.randint(0, 60)) for i in range(40)]
+    recs = [("x" if i % 2 else "y", rnd.randint(0, 60)) for i in range(40)]
+    p, r, prow, rrow = copies(spark, pays, recs)
+    # hot_rows=3 sends every tx_id through the chunked scan
+    got = reconcile(p, r, pw and f"{pw} seconds", rw and f"{rw} seconds", chunk_seconds=7, hot_rows=hot_rows).collect()
     keyed = []
     for row in got:
         pk = ("p", row["pay_seq"]) if row["pay_seq"] is not None else None
         rk = ("r", row["receipt_seq"]) if row["receipt_seq"] is not None else None
-        keyed.append(("matched", tuple(sorted((pk, rk)))) if row["status"] == "matched" else ("unmatched", pk or rk))
-    evs = [(t, 0, ("p", s)) for s, (_, _, t) in enumerate(pays)] + [(t, 1, ("r", s)) for s, (_, t) in enumerate(recs)]
+        keyed.append((row["tx_id"], "matched", tuple(sorted((pk, rk)))) if row["status"] == "matched"
+                     else (row["tx_id"], "unmatched", pk or rk))
     big = 10 ** 9
-    assert sorted(keyed) == brute_reconcile(evs, pw if pw is not None else big, rw if rw is not None else big)
+    expected = []
+    for tx in ("x", "y"):
+        evs = ([(t - T0, 0, ("p", s)) for (_, _, txid, t, s) in prow if txid == tx]
+               + [(t - T0, 1, ("r", s)) for (txid, _, t, s) in rrow if txid == tx])
+        expected += [(tx,) + e for e in brute_reconcile(evs, pw if pw is not None else big, rw if rw is not None else big)]
+    assert sorted(keyed) == sorted(expected)
+
+
+def test_order_match_across_hour_chunks(spark):
+    df = orders(spark, [(3590, "create"), (3700, "pay"), (3595, "create"), (7300, "pay")])
+    got = {(int(r["create_time"].replace(tzinfo=timezone.utc).timestamp()) - T0): r["status"]
+           for r in match_create_to_pay(df).collect()}
+    assert got == {3590: "matched", 3595: "matched"}
+    # hot_rows=1 sends the order through the chunked scan
+    chunked = {(int(r["create_time"].replace(tzinfo=timezone.utc).timestamp()) - T0): r["status"]
+               for r in match_create_to_pay(df, hot_rows=1).collect()}
+    assert chunked == got
+    late = orders(spark, [(3500, "create"), (7300, "pay")])
+    assert match_create_to_pay(late).first()["status"] == "timeout"
+    assert match_create_to_pay(late, hot_rows=1).first()["status"] == "timeout"
