@@ -68,7 +68,8 @@ def fail_bursts(logins: DataFrame, within="2 seconds", min_fails: int = 2) -> Da
 
     A failure more than a span after the previous failure, or after a non-failure, always opens a burst,
     so the user's failures split into independent runs at those points. Runs are found with window
-    functions; only within a run is the greedy chain of burst starts folded, over the run's sorted times.
+    functions; only within a run is the greedy chain of burst starts folded, over the run's distinct
+    seconds with their failure counts.
     """
     span = _seconds(within)
     ev = _prepared(logins)
@@ -80,22 +81,24 @@ def fail_bursts(logins: DataFrame, within="2 seconds", min_fails: int = 2) -> Da
                    | (F.col("epoch_s") - F.col("prev_epoch_s") > span)).cast("long"))
     runs = running_sum(fails, ["user_id"], floor_div(F.col("epoch_s"), TIME_CHUNK_S), ["epoch_s", "seq"], "_start", "_run")
     stopper = F.when(F.col("next_is_fail").isNotNull() & ~F.col("next_is_fail"), F.col("next_epoch_s"))
-    grouped = runs.groupBy("user_id", "_run").agg(
-        F.array_sort(F.collect_list(F.struct("epoch_s", "seq"))).alias("_ev"),
-        F.max(stopper).alias("_stop"))
+    # Only distinct failure times matter to the chain: failures are counted per second first, so a run's
+    # array holds at most one entry per second of the run, however many rows a bot sends.
+    per_second = runs.groupBy("user_id", "_run", "epoch_s").agg(F.count(F.lit(1)).alias("_n"), F.max(stopper).alias("_stop"))
+    grouped = per_second.groupBy("user_id", "_run").agg(
+        F.array_sort(F.collect_list(F.struct("epoch_s", "_n"))).alias("_ev"),
+        F.max("_stop").alias("_stop"))
     zero = F.lit(0).cast("long")
     init = F.struct(F.array().cast("array<struct<t0:bigint,last:bigint,n:bigint>>").alias("done"),
                     F.lit(None).cast("long").alias("t0"), F.lit(None).cast("long").alias("last"), zero.alias("n"))
 
     def step(acc, e):
-        t = e["epoch_s"]
-        joins = acc["n"] > 0
-        joins = joins & (t <= acc["t0"] + span)
+        t, n = e["epoch_s"], e["_n"]
+        joins = (acc["n"] > 0) & (t <= acc["t0"] + span)
         closed = F.when(acc["n"] > 0, F.array_append(acc["done"], F.struct(acc["t0"].alias("t0"), acc["last"].alias("last"),
                                                                               acc["n"].alias("n")))).otherwise(acc["done"])
         return F.when(joins, F.struct(acc["done"].alias("done"), acc["t0"].alias("t0"), t.alias("last"),
-                                      (acc["n"] + 1).alias("n"))) \
-            .otherwise(F.struct(closed.alias("done"), t.alias("t0"), t.alias("last"), F.lit(1).cast("long").alias("n")))
+                                      (acc["n"] + n).alias("n"))) \
+            .otherwise(F.struct(closed.alias("done"), t.alias("t0"), t.alias("last"), n.alias("n")))
 
     def finish(acc):
         cancelled = F.coalesce(F.col("_stop") <= acc["t0"] + span, F.lit(False))
