@@ -33,6 +33,19 @@ def read_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataF
     return reader.text(path)
 
 
+def read_numbered_lines(spark: SparkSession, path: str, start: int = 0) -> DataFrame:
+    """Text files as rows (seq, line): each line with its position, counting from ``start`` in file order.
+
+    Spark's DataFrame reader has no line position, so the lines are numbered with ``zipWithIndex`` over
+    the scan's partitions. That costs one extra pass to count each partition, and the numbering is
+    stable for the same files.
+    """
+    lines = spark.read.text(path)
+    numbered = lines.rdd.zipWithIndex().map(lambda pair: (pair[1] + start, pair[0][0]))
+    return spark.createDataFrame(numbered, T.StructType([T.StructField("seq", T.LongType(), False),
+                                                          T.StructField("line", T.StringType(), True)]))
+
+
 def parse_lines(lines: DataFrame, layout: Sequence[tuple[str, str]] | str, sep: str = ",", line: str = "line",
                 seq: str = "seq", time_field: str = "epoch_s", on_error: str = "reject") -> DataFrame:
     """One row per line: seq, the typed fields (``time_field`` as ``ts``), rejected, line."""

@@ -41,3 +41,16 @@ def test_delimited_lines(spark):
 def test_delimited_lines_fail_mode(spark):
     with pytest.raises(Exception):
         parse_lines(lines(spark, ["1,2"]), "receipt", on_error="fail").collect()
+
+
+def test_numbered_lines_round_trip(spark, tmp_path):
+    from eventlens.sources.lines import read_numbered_lines
+    # made-up order event lines, one malformed
+    texts = ["1,create,,1748822400", "1,pay,t1,1748822460", "oops", "2,create,,1748822500"]
+    path = tmp_path / "orders.txt"
+    path.write_text("\n".join(texts) + "\n")
+    numbered = read_numbered_lines(spark, str(path)).orderBy("seq").collect()
+    assert [(r["seq"], r["line"]) for r in numbered] == list(enumerate(texts))
+    parsed = {r["seq"]: r for r in parse_lines(read_numbered_lines(spark, str(path)), "order").collect()}
+    assert parsed[2]["rejected"] and parsed[2]["line"] == "oops"
+    assert parsed[1]["tx_id"] == "t1" and parsed[0]["tx_id"] is None
