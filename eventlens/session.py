@@ -34,30 +34,24 @@ def build_session(app: str = "eventlens", master: str | None = None, shuffle_par
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir`` (or set with ``SparkContext.setCheckpointDir``).
 
-    On a cluster this must be set to storage every executor can reach. Only a local-mode session
-    without the setting gets a fresh folder of its own, which is then registered as the setting.
+    On a cluster this must be storage every executor can reach. Only a local-mode session without the
+    setting gets a fresh folder of its own, which is then registered as the session's checkpoint folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        jsc_dir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        if jsc_dir.isDefined():
-            root = jsc_dir.get()
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running stream or checkpointed jobs")
-        root = tempfile.mkdtemp(prefix="eventlens-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
-        spark.sparkContext.setCheckpointDir(root)
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="eventlens-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
 def fresh_work_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the checkpoint root for one run of one job."""
     path = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
+    if "://" not in path and not path.startswith("file:"):
+        os.makedirs(path, exist_ok=True)
     return path
