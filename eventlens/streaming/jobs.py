@@ -336,6 +336,12 @@ class ReconciliationStream(StreamJob):
     def result(self) -> DataFrame:
         return self.versions.latest(["tx_id"]).drop("batch")
 
+    def outputs(self) -> dict[str, DataFrame]:
+        """The current matched pairs, unmatched payments and unmatched receipts, as three outputs."""
+        current = self.result()
+        return {status: current.where(F.col("status") == status)
+                for status in ("matched", "unmatched_pay", "unmatched_receipt")}
+
 
 class ClickCapStream(StreamJob):
     """The daily click cap and blacklist over a stream of ad clicks; no click is ever dropped for lateness.
@@ -381,6 +387,10 @@ class ClickCapStream(StreamJob):
     def result(self) -> DataFrame:
         return self.warnings.latest(self.KEYS).drop("batch")
 
+    def outputs(self) -> dict[str, DataFrame]:
+        """Passing clicks (appended as they arrive) and the current warnings."""
+        return {"capped": self.capped.read().drop("batch"), "warnings": self.result()}
+
 
 LOGIN_EVENTS = T.StructType([SCHEMAS["logins"][c] for c in ("user_id", "event_type", "epoch_s", "seq")])
 PAIR_ALERTS = T.StructType([
