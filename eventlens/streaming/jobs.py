@@ -347,10 +347,11 @@ class ClickCapStream(StreamJob):
     """The daily click cap and blacklist over a stream of ad clicks; no click is ever dropped for lateness.
 
     State per (user, ad, local day) is its first cap + 1 clicks in (time, seq) order: no later click can
-    change the cap or the warning without displacing one of them, so the state stays bounded however
-    many clicks a bot sends. A batch re-ranks its clicks against that state; clicks ranked within the cap
-    pass to ``capped``, and each group that holds a click number cap + 1 gets a (possibly corrected)
-    warning version.
+    change the warning without displacing one of them, so the state stays bounded however many clicks a
+    bot sends. A batch re-ranks its clicks against that state, and each group that holds a click number
+    cap + 1 gets a (possibly corrected) warning version. Passing clicks are an append-only output, so they
+    follow arrival: a click passes while fewer than ``cap`` clicks of its group have passed, and the
+    passed count per group is kept as versions too.
     """
 
     KEYS = ["user_id", "ad_id", "day"]
@@ -362,6 +363,9 @@ class ClickCapStream(StreamJob):
             T.StructField("user_id", T.LongType()), T.StructField("ad_id", T.LongType()),
             T.StructField("day", T.DateType()), T.StructField("epoch_s", T.LongType()), T.StructField("seq", T.LongType())]))
         self.capped = self.table("capped", SCHEMAS["ad_clicks"])
+        self.passed = self.table("passed", T.StructType([
+            T.StructField("user_id", T.LongType()), T.StructField("ad_id", T.LongType()),
+            T.StructField("day", T.DateType()), T.StructField("n", T.LongType())]))
         self.warnings = self.table("warnings", T.StructType([
             T.StructField("user_id", T.LongType()), T.StructField("ad_id", T.LongType()), T.StructField("day", T.DateType()),
             T.StructField("warned_at", T.TimestampType()), T.StructField("message", T.StringType())]))
@@ -379,7 +383,13 @@ class ClickCapStream(StreamJob):
             Window.partitionBy(*self.KEYS).orderBy("epoch_s", "seq", F.desc("_new"))))
         ranked = ranked.where(F.col("_n") <= self.cap + 1)
         self.state.write(ranked.select(*self.KEYS, "epoch_s", "seq"), batch_id)
-        self.capped.write(ranked.where(F.col("_new") & (F.col("_n") <= self.cap)), batch_id)
+        before = self.passed.latest(self.KEYS, batch_id - 1).drop("batch").join(touched, self.KEYS, "left_semi")
+        arrival = Window.partitionBy(*self.KEYS).orderBy("seq")
+        offered = (clicks.join(before, self.KEYS, "left")
+                   .withColumn("_k", F.coalesce(F.col("n"), F.lit(0)) + F.row_number().over(arrival)))
+        passing = offered.where(F.col("_k") <= self.cap)
+        self.capped.write(passing.select(*SCHEMAS["ad_clicks"].fieldNames()), batch_id)
+        self.passed.write(offered.groupBy(*self.KEYS).agg(F.least(F.max("_k"), F.lit(self.cap)).alias("n")), batch_id)
         self.warnings.write(ranked.where(F.col("_n") == self.cap + 1).select(
             *self.KEYS, F.timestamp_seconds("epoch_s").alias("warned_at"),
             F.lit(CAP_MESSAGE.format(cap=self.cap)).alias("message")), batch_id)
