@@ -57,3 +57,50 @@ def test_arrival_pairs_across_batches(spark, tmp_path):
     want = fail_pairs_by_arrival(spark.createDataFrame(rows, SCHEMAS["logins"]))
     got = job.result()
     assert got.count() == 2 and got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def _same(a, b):
+    return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_order_match_stream_across_batches(spark, tmp_path):
+    from eventlens.operators.orders import match_create_to_pay
+    folder, work = str(tmp_path / "landing"), str(tmp_path / "work")
+    # made-up orders: order 1 pays in the next batch, order 2 never pays, order 3 pays at exactly 900 s
+    rows = [(1, "create", "", T0, 0), (2, "create", None, T0 + 10, 1), (3, "create", "", T0 + 20, 2),
+            (1, "pay", "t1", T0 + 300, 3), (3, "pay", "t3", T0 + 920, 4), (4, "create", "", T0 + 5000, 5)]
+    land(spark, folder, "order_events", [rows[:3], rows[3:5], rows[5:]])
+    job = jobs.OrderPayMatchStream(spark, work, folder)
+    job.run()
+    want = match_create_to_pay(spark.createDataFrame(rows, SCHEMAS["order_events"]))
+    assert _same(job.result(), want)
+    assert {r["order_id"] for r in job.matched.read().collect()} == {1}
+
+
+def test_burst_stream_across_batches(spark, tmp_path):
+    from eventlens.operators.logins import fail_bursts
+    folder, work = str(tmp_path / "landing"), str(tmp_path / "work")
+    # made-up logins: a burst whose failures arrive in two batches, then much later activity
+    rows = [(1, "ip", "fail", T0, 0), (1, "ip", "fail", T0 + 1, 1), (1, "ip", "fail", T0 + 2, 2),
+            (1, "ip", "fail", T0 + 4, 3), (1, "ip", "fail", T0 + 5, 4), (2, "ip", "success", T0 + 100, 5)]
+    land(spark, folder, "logins", [rows[:2], rows[2:5], rows[5:]])
+    job = jobs.LoginBurstsStream(spark, work, folder)
+    job.run()
+    want = fail_bursts(spark.createDataFrame(rows, SCHEMAS["logins"]))
+    assert want.count() == 2 and _same(job.result(), want)
+    assert job.alerts.read().count() == 2
+
+
+def test_receipt_pairs_stream_receipt_first(spark, tmp_path):
+    from eventlens.operators.payments import interval_join, payments_of, receipts_of
+    orders_dir, receipts_dir, work = str(tmp_path / "o"), str(tmp_path / "r"), str(tmp_path / "work")
+    # made-up payments and receipts: the receipt of tx a lands a batch before its payment
+    pays = [[(1, "pay", "b", T0 + 10, 0)], [(2, "pay", "a", T0 + 20, 1)]]
+    recs = [[("a", "card", T0 + 18, 0), ("b", "card", T0 + 30, 1)], [("a", "card", T0 + 26, 2)]]
+    land(spark, orders_dir, "order_events", pays)
+    land(spark, receipts_dir, "receipts", recs)
+    job = jobs.ReceiptPairsStream(spark, work, orders_dir, receipts_dir)
+    job.run()
+    want = interval_join(payments_of(spark.createDataFrame(pays[0] + pays[1], SCHEMAS["order_events"])),
+                         receipts_of(spark.createDataFrame(recs[0] + recs[1], SCHEMAS["receipts"])))
+    assert want.count() == 1 and _same(job.result(), want)
