@@ -279,7 +279,7 @@ class OrderStatusStream(StreamJob):
         firsts = (batch.where(F.col("event_type").isin("create", "pay")).groupBy("order_id")
                   .agg(F.min(F.when(F.col("event_type") == "create", F.col("epoch_s"))).alias("_c"),
                        F.min(F.when(F.col("event_type") == "pay", F.col("epoch_s"))).alias("_p")))
-        old = self.state.latest(["order_id"], batch_id - 1).drop("batch").join(firsts.select("order_id"), "order_id", "left_semi")
+        old = self.state.latest(["order_id"], batch_id - 1, among=firsts.select("order_id")).drop("batch")
         merged = firsts.unionByName(old).groupBy("order_id").agg(F.min("_c").alias("_c"), F.min("_p").alias("_p"))
         self.state.write(merged, batch_id)
 
@@ -376,14 +376,13 @@ class ClickCapStream(StreamJob):
     def handle(self, batch, batch_id):
         clicks = batch.withColumn("day", local_day(F.col("epoch_s"), self.tz)).withColumn("_new", F.lit(True))
         touched = clicks.select(*self.KEYS).distinct()
-        old = (self.state.latest(self.KEYS, batch_id - 1).drop("batch").join(touched, self.KEYS, "left_semi")
-               .withColumn("_new", F.lit(False)))
+        old = self.state.latest(self.KEYS, batch_id - 1, among=touched).drop("batch").withColumn("_new", F.lit(False))
         combined = clicks.unionByName(old, allowMissingColumns=True)
         ranked = combined.withColumn("_n", F.row_number().over(
             Window.partitionBy(*self.KEYS).orderBy("epoch_s", "seq", F.desc("_new"))))
         ranked = ranked.where(F.col("_n") <= self.cap + 1)
         self.state.write(ranked.select(*self.KEYS, "epoch_s", "seq"), batch_id)
-        before = self.passed.latest(self.KEYS, batch_id - 1).drop("batch").join(touched, self.KEYS, "left_semi")
+        before = self.passed.latest(self.KEYS, batch_id - 1, among=touched).drop("batch")
         arrival = Window.partitionBy(*self.KEYS).orderBy("seq")
         offered = (clicks.join(before, self.KEYS, "left")
                    .withColumn("_k", F.coalesce(F.col("n"), F.lit(0)) + F.row_number().over(arrival)))
@@ -422,7 +421,7 @@ class LoginPairsByArrivalStream(StreamJob):
 
     def handle(self, batch, batch_id):
         ev = batch.select("user_id", "event_type", "epoch_s", "seq")
-        old = self.last.latest(["user_id"], batch_id - 1).drop("batch").join(ev.select("user_id").distinct(), "user_id", "left_semi")
+        old = self.last.latest(["user_id"], batch_id - 1, among=ev.select("user_id").distinct()).drop("batch")
         combined = ev.unionByName(old)
         self.alerts.write(fail_pairs_by_arrival(combined, self.within), batch_id)
         newest = combined.groupBy("user_id").agg(F.max_by(F.struct("event_type", "epoch_s", "seq"), "seq").alias("e"))

@@ -66,9 +66,15 @@ class BatchTable:
         data = self.spark.read.schema(full).option("basePath", f"{self.path}/data").parquet(*paths)
         return data.drop("attempt")
 
-    def latest(self, keys: list[str], upto: int | None = None) -> DataFrame:
-        """For a table of versions, the rows of each key from its newest batch."""
+    def latest(self, keys: list[str], upto: int | None = None, among: DataFrame | None = None) -> DataFrame:
+        """For a table of versions, the rows of each key from its newest batch.
+
+        ``among``, a table of keys (those a micro-batch touched), narrows the lookup to those keys before
+        any versions are compared, so a batch shuffles only the state it needs.
+        """
         rows = self.read(upto)
+        if among is not None:
+            rows = rows.join(among, keys, "left_semi")
         newest = rows.groupBy(*keys).agg(F.max("batch").alias("batch"))
         return rows.join(newest, keys + ["batch"], "left_semi")
 
