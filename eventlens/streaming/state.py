@@ -80,17 +80,28 @@ class BatchTable:
 
 
 class HighWater:
-    """The highest event time (microseconds) seen in committed batches, one value per batch."""
+    """The highest event time (microseconds) seen in each committed batch.
 
-    SCHEMA = T.StructType([T.StructField("max_us", T.LongType())])
+    One row (batch, value) is appended per batch. A replayed batch holds the same rows and so appends
+    the same value again, which readers collapse; no separate commit is needed.
+    """
+
+    SCHEMA = T.StructType([T.StructField("batch", T.LongType()), T.StructField("max_us", T.LongType())])
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = BatchTable(spark, path, self.SCHEMA)
+        self.spark, self.path = spark, path.rstrip("/")
         self._values: dict[int, int | None] | None = None
 
     def _all(self) -> dict[int, int | None]:
         if self._values is None:
-            rows = self.table.read().collect()
+            try:
+                rows = (self.spark.read.schema(self.SCHEMA).parquet(self.path)
+                        .groupBy("batch").agg(F.max("max_us").alias("max_us")).collect())
+            except Exception as err:
+                if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+                    raise
+                rows = []
+            # One small row per micro-batch.
             self._values = {r["batch"]: r["max_us"] for r in rows}
         return self._values
 
@@ -102,5 +113,5 @@ class HighWater:
         if batch_id in self._all():
             return
         value = df.agg(F.max(col)).first()[0]
-        self.table.write(self.table.spark.createDataFrame([(value,)], self.SCHEMA), batch_id)
+        self.spark.createDataFrame([(batch_id, value)], self.SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
         self._all()[batch_id] = value
