@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import SparkSession
@@ -50,7 +49,7 @@ def fit_trees(spark: SparkSession, rows: np.ndarray, labels: np.ndarray, trees:
     """Fit boosted trees; with one label only, that label's share is the answer to everything."""
     if len(labels) == 0 or labels.min() == labels.max():
         return Trees([], [], depth, float(labels[0]) if len(labels) else 0.0)
-    table = pd.DataFrame({"features": list(rows.astype(float)), "label": labels.astype(float)})
+    table = list(zip(rows.astype(float).tolist(), labels.astype(float).tolist(), strict=True))
     frame = spark.createDataFrame(table, "features array<double>, label double").coalesce(1)
     frame = frame.select(array_to_vector("features").alias("features"), "label").cache()
     model = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, seed=7).fit(frame)
