@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,7 +18,9 @@ from eventlens.llm.words import NOT_SPACE, find_words, hash_slices, mix, shingle
 #: shingles misses all bands in about 1 of 100,000 cases, and one that shares 80 % in about 1 of 5,000.
 BANDS = 16
 #: Members of each group that are compared with all others at first, see link_groups.
-FIRST_PIVOTS = 3
+PIVOTS = 3
+#: Members of a group that one task compares with as many others.
+BLOCK = 1024
 
 
 def _sets(size: int, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -78,45 +81,58 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def link_groups(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Confirmed links among the members of each group (columns band and id) that join all that can be joined.
+    """Confirmed links (a, b) among the members of each group (columns band and id) that join all that can be joined.
 
-    A few members of each group, the pivots, are compared with all others. A pair needs no comparison once links join
-    its two members, so a group is done when all members that haven't been pivots are in one piece. Until then the next
-    round takes twice as many pivots: those most like earlier ones, which often are what copies were made from, and
-    those in the smallest pieces. So a large group of copies costs a few comparisons each, not one for every pair.
+    First a few members of each group, the pivots, are compared with all others; most copies are in one piece after
+    that. A pair inside a piece needs no comparison, so only members outside their group's largest piece are then
+    compared with the rest, in blocks: a set is sent once for each block of others, not once for each pair.
     """
-    left = groups.withColumn("component", F.col("id"))
-    known = None
-    count = FIRST_PIVOTS
-    while True:
-        pieces = left.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        left = saved(left.join(pieces.where("low < high").select("band"), "band"))
-        if left.isEmpty():
-            return known.where(F.col("common") * 100 >= F.col("total") * percent) if known is not None else groups.select(
-                F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
-        if known is not None:
-            like = known.select("a", "b", (F.col("common") / F.col("total")).alias("like"))
-            like = like.select(F.explode(F.array("a", "b")).alias("id"), "like").groupBy("id").agg(
-                F.max("like").alias("like"))
-            ranked = left.join(like, "id", "left").join(
-                left.groupBy("band", "component").agg(F.count("*").alias("piece")), ["band", "component"])
-            orders = [[F.desc_nulls_last("like"), "id"], ["piece", "id"]]
-        else:
-            ranked, orders = left, [["id"]]
-        best = [ranked.withColumn("n", F.row_number().over(Window.partitionBy("band").orderBy(*order))).where(
-            F.col("n") <= count).select("band", "id") for order in orders]
-        pivots = saved(best[0].unionAll(best[-1]).distinct().join(left, ["band", "id"]))
-        others = pivots.select("band", F.col("id").alias("pivot"), F.col("component").alias("piece"))
-        pairs = left.join(others, "band").where("component <> piece").select(
-            F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct()
-        if known is not None:
-            pairs = pairs.join(known, ["a", "b"], "left_anti")
-        new = similar_pairs(pairs, sets)
-        known = saved(known.unionAll(new) if known is not None else new)
-        labels = components(known.where(F.col("common") * 100 >= F.col("total") * percent))
-        left = left.drop("component").join(pivots, ["band", "id"], "left_anti").join(labels, "id", "left").withColumn(
-            "component", F.coalesce("component", "id"))
-        count *= 2
+    order = Window.partitionBy("band").orderBy("id")
+    pivots = saved(groups.withColumn("n", F.row_number().over(order)).where(F.col("n") <= PIVOTS).drop("n"))
+    pairs = groups.join(pivots.withColumnRenamed("id", "pivot"), "band").where("id <> pivot")
+    pairs = pairs.select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct()
+    links = saved(similar_pairs(pairs, sets).where(F.col("common") * 100 >= F.col("total") * percent).select("a", "b"))
+
+    left = groups.join(pivots, ["band", "id"], "left_anti").join(components(links), "id", "left")
+    left = saved(left.withColumn("component", F.coalesce("component", "id")))
+    pieces = left.groupBy("band", "component").agg(F.count("*").alias("size"))
+    pieces = pieces.groupBy("band").agg(F.max_by("component", F.struct("size", "component")).alias("main"),
+                                        F.sum("size").alias("all"), F.max("size").alias("most"))
+    left = left.join(pieces.where(F.col("all") > F.col("most")), "band")
+    blocks = {"row": F.ceil((F.col("all") - F.col("most")) / BLOCK), "column": F.ceil(F.col("all") / BLOCK)}
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        """Each member in its own block, once for each block of the other side."""
+        return rows.select("band", "id", "component", F.pmod(F.xxhash64("id"), blocks[own]).alias(own), F.explode(
+            F.sequence(F.lit(0).cast("long"), blocks[other] - 1)).alias(other), F.lit(own).alias("side"))
+
+    both = dealt(left.where("component <> main"), "row", "column").unionByName(dealt(left, "column", "row"))
+    found = both.join(sets, "id").groupBy("band", "row", "column").applyInPandas(
+        lambda block: _block_links(block, percent), "a long, b long")
+    return links.unionAll(saved(found))
+
+
+def _block_links(block: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """For each row member its closest linked member of every other piece among the column members."""
+    rows, columns = block[block["side"] == "row"], block[block["side"] == "column"]
+    sets = [np.frombuffer(s, np.uint64) for s in columns["shingles"]]
+    ids, piece = columns["id"].to_numpy(), columns["component"].to_numpy()
+    found: list[tuple[int, int]] = []
+    if sets:
+        known, codes = np.unique(np.concatenate(sets), return_inverse=True)
+        sizes = np.array([len(s) for s in sets])
+        begin = np.r_[0, np.cumsum(sizes)[:-1]]
+        for own, component, shingles in zip(rows["id"], rows["component"], rows["shingles"], strict=True):
+            own_set = np.frombuffer(shingles, np.uint64)
+            at = np.minimum(np.searchsorted(known, own_set), len(known) - 1)
+            there = np.zeros(len(known), np.int32)
+            there[at[known[at] == own_set]] = 1
+            common = np.add.reduceat(there[codes], begin)
+            total = sizes + len(own_set) - common
+            linked = np.flatnonzero((common * 100 >= total * percent) & (piece != component))
+            linked = linked[np.argsort(-common[linked] / total[linked], kind="stable")]
+            found += [(own, ids[i]) for i in linked[np.unique(piece[linked], return_index=True)[1]]]
+    return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
 
 def group_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
