@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlens.llm.words import packs
-from eventlens.session import checkpoint_root
+from eventlens.session import fresh_work_dir
 
 Compute = Callable[[pa.RecordBatch, np.ndarray, np.ndarray], list]
 
@@ -27,9 +27,10 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def saved(frame: DataFrame) -> DataFrame:
-    """Compute a frame once and keep it in the shared checkpoint folder, where lost executors can't take it along."""
-    checkpoint_root(frame.sparkSession)
-    return frame.checkpoint()
+    """Compute a frame once and keep it as Parquet in the shared work folder, where lost executors can't take it along."""
+    path = f"{fresh_work_dir(frame.sparkSession, 'llm')}/table"
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def with_computed(frame: DataFrame, fields: str, compute: Compute, text: str = "text") -> DataFrame:

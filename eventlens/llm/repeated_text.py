@@ -20,9 +20,10 @@ from eventlens.llm.words import hash_slices, packs
 
 #: Bytes that the rolling hash sees at once.
 TRIGGER_BYTES = 24
-#: Documents that need a join are told apart by a bitmap of this many bits, whatever the corpus size.
+#: Rows that need a join are told apart by a bitmap of this many bits, whatever the corpus size.
 BITMAP_BITS = 1 << 26
 AS_IS = np.arange(256, dtype=np.uint8)
+DOCUMENT = ("doc_id", "text_key")
 PHRASE = "trigger long, phrase long, doc_id long, text_key long, at int, size int"
 
 
@@ -85,15 +86,15 @@ def _strings(docs: DataFrame, length: int) -> DataFrame:
     return docs.mapInArrow(run, "trigger long, string long, doc_id long, text_key long, at int")
 
 
-def _may_be_in(docs: DataFrame, rows: DataFrame) -> DataFrame:
-    """Mark the documents that may be in rows (``listed``): all that are, and few others."""
-    slot = F.pmod(F.xxhash64("doc_id", "text_key"), F.lit(BITMAP_BITS))
+def _may_be_in(frame: DataFrame, rows: DataFrame, *keys: str) -> DataFrame:
+    """Mark the rows of a frame whose keys may be in rows (``listed``): all that are, and few others."""
+    slot = F.pmod(F.xxhash64(*keys), F.lit(BITMAP_BITS))
     bits = rows.select(slot.alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("_bucket")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("_bits"))
     place = F.bitmap_bit_position(slot)
     byte = F.conv(F.hex(F.substring("_bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
     listed = F.coalesce(F.getbit(byte, (place % 8).cast("int")) == 1, F.lit(False))
-    return docs.join(F.broadcast(bits), F.bitmap_bucket_number(slot) == F.col("_bucket"), "left").withColumn(
+    return frame.join(F.broadcast(bits), F.bitmap_bucket_number(slot) == F.col("_bucket"), "left").withColumn(
         "listed", listed).drop("_bucket", "_bits")
 
 
@@ -118,7 +119,8 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     docs = docs.withColumn("text_key", F.xxhash64("text"))
     phrases = _phrases(docs, length)
     shared = phrases.groupBy("trigger").agg(F.count("*").alias("n"), (F.min("phrase") < F.max("phrase")).alias("mixed"))
-    found = saved(phrases.join(shared.where("n > 1").drop("n"), "trigger"))
+    shared = saved(shared.where("n > 1").drop("n"))
+    found = saved(_may_be_in(phrases, shared, "trigger").where("listed").drop("listed").join(shared, "trigger"))
     place = F.struct("doc_id", "text_key", "at", "size")
     dictionary = saved(found.groupBy("trigger", "phrase", "mixed").agg(F.min(place).alias("first"), F.count("*").alias("n")))
     firsts = dictionary.where("n > 1").select("trigger", "phrase", "first")
@@ -126,7 +128,7 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
         "doc_id", "text_key", "at", (F.col("size") + length - 1).alias("size"))
 
     unsure = saved(_listed_by_doc(dictionary.where("mixed").select("trigger", "first.*"), "spans", "at", "size", "trigger"))
-    some = _may_be_in(docs, unsure).where("listed").drop("listed").distinct()
+    some = _may_be_in(docs, unsure, *DOCUMENT).where("listed")
     some = some.join(unsure, _same_doc(some, unsure)).select(some["doc_id"], some["text_key"], "text", "spans")
     strings = saved(_strings(some, length))
     place = F.struct("doc_id", "text_key", "at")
@@ -135,7 +137,7 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
         "doc_id", "text_key", "at", F.lit(length).alias("size"))
 
     removed = saved(_listed_by_doc(copies.unionAll(again), "spans", "at", "size"))
-    marked = _may_be_in(docs, removed)
+    marked = _may_be_in(docs, removed, *DOCUMENT)
     changed = marked.where("listed")
     changed = changed.join(removed, _same_doc(changed, removed), "left").select(changed["doc_id"], "text", "spans")
     same = marked.where("not listed").select("doc_id", "text", F.lit(None).cast(removed.schema["spans"].dataType).alias("spans"))
