@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.time import duration_us, floor_div, utc_text
-from eventlens.operators.skew import HOT_KEY_ROWS, split_hot_keys
 
 MATCHED, TIMEOUT = "order payed success", "order time out"
 STATUS_MESSAGES = {
@@ -24,21 +23,16 @@ def _seconds(within) -> int:
     return duration_us(within) // 1_000_000
 
 
-def match_create_to_pay(orders: DataFrame, within="15 minutes", chunk_seconds: int = 3600,
-                        hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def match_create_to_pay(orders: DataFrame, within="15 minutes", chunk_seconds: int = 3600) -> DataFrame:
     """For each create, the first pay after it in (time, seq) order: matched when earlier than create + within,
     otherwise timed out at create + within. A pay with no earlier create gives nothing.
 
-    Columns: order_id, create_time, pay_time, status, message. Ordinary orders are scanned in one window
-    partition each. An order with more than ``hot_rows`` events is scanned per (order, hour): a create
-    whose hour holds no later pay takes the first pay of the order's later hours.
+    Columns: order_id, create_time, pay_time, status, message. Orders are scanned by (order, hour), so that one with
+    very many events is spread over tasks: a create whose hour holds no later pay takes the first of later hours.
     """
     limit = _seconds(within)
     rows = orders.where(F.col("event_type").isin("create", "pay")).select("order_id", "event_type", "epoch_s", "seq")
-    ordinary, hot = split_hot_keys(rows, ["order_id"], hot_rows)
-    creates = _next_pay_whole(ordinary)
-    if hot is not None:
-        creates = creates.unionByName(_next_pay_chunked(hot, chunk_seconds))
+    creates = _next_pay(rows, chunk_seconds)
     matched = F.col("_pay").isNotNull() & (F.col("_pay") < F.col("epoch_s") + limit)
     deadline = F.timestamp_seconds(F.col("epoch_s") + limit)
     return creates.select(
@@ -54,22 +48,15 @@ def _pay_time():
     return F.when(F.col("event_type") == "pay", F.col("epoch_s"))
 
 
-def _next_pay_whole(rows: DataFrame) -> DataFrame:
-    after = Window.partitionBy("order_id").orderBy("epoch_s", "seq").rowsBetween(1, Window.unboundedFollowing)
-    return (rows.withColumn("_pay", F.first(_pay_time(), ignorenulls=True).over(after))
-            .where(F.col("event_type") == "create").select("order_id", "epoch_s", "_pay"))
-
-
-def _next_pay_chunked(rows: DataFrame, chunk_seconds: int) -> DataFrame:
+def _next_pay(rows: DataFrame, chunk_seconds: int) -> DataFrame:
+    """Each create with the time of the next pay. Scanning backwards keeps one running value, whatever the row count."""
     rows = rows.withColumn("_c", floor_div(F.col("epoch_s"), chunk_seconds))
-    part = Window.partitionBy("order_id", "_c")
-    after = part.orderBy("epoch_s", "seq").rowsBetween(1, Window.unboundedFollowing)
-    scanned = rows.select("*", F.first(_pay_time(), ignorenulls=True).over(after).alias("_pay_here"),
-                          F.min(_pay_time()).over(part).alias("_chunk_pay"))
-    # The first pay of any later chunk of the order, over a table with one row per (order, chunk).
-    later = Window.partitionBy("order_id").orderBy("_c").rowsBetween(1, Window.unboundedFollowing)
-    chunks = scanned.groupBy("order_id", "_c").agg(F.first("_chunk_pay").alias("_chunk_pay"))
-    carried = chunks.select("order_id", "_c", F.first("_chunk_pay", ignorenulls=True).over(later).alias("_pay_later"))
+    backwards = (Window.partitionBy("order_id", "_c").orderBy(F.desc("epoch_s"), F.desc("seq"))
+                 .rowsBetween(Window.unboundedPreceding, -1))
+    scanned = rows.withColumn("_pay_here", F.last(_pay_time(), ignorenulls=True).over(backwards))
+    later = Window.partitionBy("order_id").orderBy(F.desc("_c")).rowsBetween(Window.unboundedPreceding, -1)
+    chunks = rows.groupBy("order_id", "_c").agg(F.min(_pay_time()).alias("_chunk_pay"))
+    carried = chunks.select("order_id", "_c", F.last("_chunk_pay", ignorenulls=True).over(later).alias("_pay_later"))
     return (scanned.where(F.col("event_type") == "create").join(carried, ["order_id", "_c"])
             .select("order_id", "epoch_s", F.coalesce("_pay_here", "_pay_later").alias("_pay")))
 

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-INTEGER = r"^-?[0-9]+$"
-MAX_EPOCH_S = 9_223_372_036_854  # beyond this a second count overflows a microsecond timestamp
+INTEGER = r"^-?[0-9]+\z"
+MAX_EPOCH_S = 9_223_372_036_854  # a line with a time beyond this is rejected: it overflows a microsecond timestamp
 
 LINE_LAYOUTS: dict[str, list[tuple[str, str]]] = {
     "behavior": [("user_id", "bigint"), ("item_id", "bigint"), ("category_id", "int"), ("behavior", "string"),
@@ -62,6 +62,8 @@ def parse_lines(lines: DataFrame, layout: Sequence[tuple[str, str]] | str, sep:
             typed.append(F.when(raw != "", raw).alias(name))
         else:
             value = F.when(raw.rlike(INTEGER), raw.try_cast(kind))
+            if name == time_field:
+                value = F.when(value.between(-MAX_EPOCH_S, MAX_EPOCH_S), value)
             ok = ok & F.coalesce(value.isNotNull(), F.lit(False))
             typed.append(value.alias(name))
     staged = staged.select(seq, line, *typed, ok.alias("_ok"))
@@ -72,7 +74,7 @@ def parse_lines(lines: DataFrame, layout: Sequence[tuple[str, str]] | str, sep:
     for name, kind in layout:
         value = F.col(name)
         if name == time_field:
-            value = F.when(F.abs(value) <= MAX_EPOCH_S, F.timestamp_seconds(value))
+            value = F.timestamp_seconds(value)
             name = "ts"
         out.append(F.when(F.col("_ok"), value).alias(name))
     out += [(~F.col("_ok")).alias("rejected"), F.when(~F.col("_ok"), F.col(line)).alias("line")]

@@ -35,12 +35,12 @@ def route_outputs(df: DataFrame, outputs: Mapping[str, str], by: str = "status",
                   default: str | None = None) -> dict[str, str]:
     """Write each value of ``by`` to its own table: ``outputs`` maps a value to a path.
 
-    Rows whose value is not in ``outputs`` go to ``default`` when given. Each output is a filter of the
+    Rows whose value is null or not in ``outputs`` go to ``default`` when given. Each output is a filter of the
     same plan, so Spark prunes what each write does not need.
     """
     written = {}
     for value, path in outputs.items():
         written[value] = write_table(df.where(F.col(by) == F.lit(value)), path, mode)
     if default:
-        written["*"] = write_table(df.where(~F.col(by).isin(list(outputs))), default, mode)
+        written["*"] = write_table(df.where(~F.coalesce(F.col(by).isin(list(outputs)), F.lit(False))), default, mode)
     return written

@@ -295,10 +295,10 @@ def test_order_match_across_hour_chunks(spark):
     got = {(int(r["create_time"].replace(tzinfo=timezone.utc).timestamp()) - T0): r["status"]
            for r in match_create_to_pay(df).collect()}
     assert got == {3590: "matched", 3595: "matched"}
-    # hot_rows=1 sends the order through the chunked scan
+    # shorter chunks give the same result
     chunked = {(int(r["create_time"].replace(tzinfo=timezone.utc).timestamp()) - T0): r["status"]
-               for r in match_create_to_pay(df, hot_rows=1).collect()}
+               for r in match_create_to_pay(df, chunk_seconds=60).collect()}
     assert chunked == got
     late = orders(spark, [(3500, "create"), (7300, "pay")])
     assert match_create_to_pay(late).first()["status"] == "timeout"
-    assert match_create_to_pay(late, hot_rows=1).first()["status"] == "timeout"
+    assert match_create_to_pay(late, chunk_seconds=60).first()["status"] == "timeout"
