@@ -7,7 +7,7 @@ events.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.time import duration_us, floor_div
@@ -109,3 +109,65 @@ def fail_bursts(logins: DataFrame, within="2 seconds", min_fails: int = 2) -> Da
     return bursts.where(F.col("b.n") >= min_fails).select(
         "user_id", _ts("b.t0").alias("first_fail"), _ts("b.last").alias("last_fail"), F.col("b.n").alias("fails"),
         F.format_string(f"login fail in {span}s for %d times.", F.col("b.n")).alias("message"))
+
+
+def attack_bursts(logins: DataFrame, within="60 seconds", min_accounts: int = 5) -> DataFrame:
+    """Bursts of failures from one address against many accounts.
+
+    A span is every failure of an address in some [t, t + within]; it is an attack when it holds at least
+    ``min_accounts`` accounts, and attacks that share a failure form one burst. Columns: ip, first_fail,
+    last_fail, accounts, fails (copies count).
+
+    An account is in the spans that start up to ``within`` before one of its failures. Adding 1 where that
+    stretch begins and taking it off after its end gives the accounts of every span by a running sum, over at
+    most a few rows per address and second however many failures a busy gateway sends.
+    """
+    span = _seconds(within)
+    fails = (logins.where((F.col("event_type") == "fail") & F.col("ip").isNotNull())
+             .groupBy("ip", "user_id", "epoch_s").agg(F.count(F.lit(1)).alias("_fails")))
+    before = F.lag("epoch_s").over(Window.partitionBy("ip", "user_id").orderBy("epoch_s"))
+    opens = F.greatest(F.col("epoch_s") - span, before + 1)
+    one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
+    steps = F.array(F.struct(opens.alias("_t"), one.alias("_step"), none.alias("_here")),
+                    F.struct(F.col("epoch_s").alias("_t"), none.alias("_step"), one.alias("_here")),
+                    F.struct((F.col("epoch_s") + 1).alias("_t"), (-one).alias("_step"), none.alias("_here")))
+    by_time = Window.partitionBy("ip").orderBy("_t")
+    seconds = (fails.select("ip", steps.alias("_steps")).select("ip", F.inline("_steps"))
+               .groupBy("ip", "_t").agg(F.sum("_step").alias("_step"), F.max("_here").alias("_here"))
+               .withColumn("_accounts", F.sum("_step").over(by_time)).where(F.col("_here") == 1))
+    # Only spans that start at a failure matter: any other span lies within the one of its first failure.
+    attack = F.when(F.col("_accounts") >= min_accounts, F.col("_t"))
+    seen = by_time.rowsBetween(Window.unboundedPreceding, -1)
+    upto = by_time.rowsBetween(Window.unboundedPreceding, 0)
+    linked = seconds.select("ip", "_t", attack.alias("_attack"), F.last(attack, ignorenulls=True).over(seen).alias("_previous"))
+    starts = F.when(F.col("_attack").isNotNull() & (F.col("_previous").isNull() | (F.col("_t") > F.col("_previous") + span)),
+                    F.col("_t"))
+    inside = F.col("_attack").isNotNull() | (F.col("_t") <= F.col("_previous") + span)
+    members = (linked.withColumn("_start", starts)
+               .select("ip", F.col("_t").alias("epoch_s"), inside.alias("_inside"),
+                       F.last("_start", ignorenulls=True).over(upto).alias("_burst")).where("_inside"))
+    return (fails.join(members, ["ip", "epoch_s"]).groupBy("ip", "_burst")
+            .agg(F.max("epoch_s").alias("_last"), F.count_distinct("user_id").alias("accounts"), F.sum("_fails").alias("fails"))
+            .select("ip", _ts("_burst").alias("first_fail"), _ts("_last").alias("last_fail"), "accounts", "fails"))
+
+
+def successes_after_failures(logins: DataFrame, within="2 seconds", min_fails: int = 2) -> DataFrame:
+    """Successful logins directly after a run of failures from the same address.
+
+    Each failure of the run is at most ``within`` earlier than the event that follows it. Copies of a row
+    count once. Columns: user_id, seq, epoch_s, ip, first_fail (epoch seconds), fails.
+    """
+    span = _seconds(within)
+    events = logins.select("user_id", "ip", "event_type", "epoch_s", "seq").dropDuplicates(["seq"])
+    order, chunk = ["epoch_s", "seq"], floor_div(F.col("epoch_s"), TIME_CHUNK_S)
+    events = neighbor(events, ["user_id"], order, chunk, ["event_type", "ip", "epoch_s"], "prev")
+    follows = ((F.col("prev_event_type") == "fail") & (F.col("prev_ip") == F.col("ip"))
+               & (F.col("epoch_s") - F.col("prev_epoch_s") <= span))
+    events = events.withColumn("_break", F.when(follows, 0).otherwise(1).cast("long"))
+    runs = running_sum(events, ["user_id"], chunk, order, "_break", "_run")
+    # Only a failure is followed within a run, so a success can only be its last event.
+    failed, success = F.col("event_type") == "fail", F.col("event_type") == "success"
+    ended = runs.groupBy("user_id", "_run").agg(
+        F.max(F.when(success, F.struct("seq", "epoch_s", "ip"))).alias("_end"),
+        F.min(F.when(failed, F.col("epoch_s"))).alias("first_fail"), F.count_if(failed).alias("fails"))
+    return ended.where(F.col("_end").isNotNull() & (F.col("fails") >= min_fails)).select("user_id", "_end.*", "first_fail", "fails")

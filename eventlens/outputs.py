@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.operators.validate import split_valid
-from eventlens.plans import behavior, logins, market, orders, payments, traffic, validation
+from eventlens.plans import behavior, logins, market, orders, overview, payments, traffic, validation
 from eventlens.sources.sinks import route_outputs, write_labelled, write_table
 from eventlens.sources.tables import read_table
 
@@ -93,9 +93,18 @@ def write_validated(spark: SparkSession, base_dir: str, out_dir: str) -> None:
         write_table(bad, _out(out_dir, f"{table}_quarantine"))
 
 
+def write_shop_insights(spark: SparkSession, base_dir: str, out_dir: str) -> None:
+    """Reports that combine the shop's tables: hourly overview, ads, channels, attacks and receipt delays."""
+    for job in (overview.hourly_shop_report, behavior.hot_items_by_category, market.channel_conversion,
+                market.ad_purchase_attribution, logins.login_attack_sources, logins.account_takeovers,
+                payments.receipt_delay_profile):
+        write_table(job(spark, base_dir), _out(out_dir, job.__name__))
+
+
 JOBS = {
     "hot_items": write_hot_items, "hot_pages": write_hot_pages, "access_log": write_access_log,
     "traffic_counts": write_traffic_counts, "click_fraud": write_click_fraud, "channel_counts": write_channel_counts,
     "login_alerts": write_login_alerts, "order_timeouts": write_order_timeouts,
     "reconciliation": write_reconciliation, "validated": write_validated,
+    "shop_insights": write_shop_insights,
 }

@@ -55,6 +55,17 @@ def hot_items_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return leaderboard_report(hot_items(spark, base_dir), "item_id", "views", ITEM_LABEL)
 
 
+def hot_items_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top 5 viewed items of each category per sliding 1 h window advancing every 5 minutes.
+
+    The category is the one on the view's own row; views without an item or a category are left out.
+    """
+    rows = views(read_table(spark, base_dir, "user_behavior")).where("item_id IS NOT NULL AND category_id IS NOT NULL")
+    counts = sliding_counts(rows, "ts", ITEM_WINDOW, ITEM_SLIDE, keys=["category_id", "item_id"], count_col="views")
+    ranked = top_n(counts, HOT_ITEMS_N, ["window_end", "category_id"], [F.desc("views"), F.asc("item_id")])
+    return ranked.select("window_end", "category_id", "rank", "item_id", "views")
+
+
 def hourly_page_views(spark: SparkSession, base_dir: str) -> DataFrame:
     """Views per tumbling hour over all shoppers and items."""
     return tumbling_counts(views(read_table(spark, base_dir, "user_behavior")), "ts", HOUR, count_col="views")
@@ -117,6 +128,15 @@ r AS (SELECT window_end, item_id, views,
 SELECT window_end, CAST(rank AS INTEGER) AS rank, item_id, views FROM r WHERE rank <= 5
 """
 
+HOT_ITEMS_BY_CATEGORY_SQL = f"""
+WITH v AS ({_VIEWS} AND item_id IS NOT NULL AND category_id IS NOT NULL),
+w AS (SELECT category_id, item_id, unnest(generate_series(epoch_s // 300 + 1, (epoch_s + 3600) // 300)) AS w FROM v),
+c AS (SELECT w, category_id, item_id, count(*) AS views FROM w GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY w, category_id ORDER BY views DESC, item_id) AS rank FROM c)
+SELECT make_timestamp(w * 300 * 1000000) AS window_end, category_id, CAST(rank AS INTEGER) AS rank, item_id, views
+FROM r WHERE rank <= 5
+"""
+
 HOT_ITEMS_REPORT_SQL = f"""
 WITH r AS ({HOT_ITEMS_SQL})
 SELECT window_end,

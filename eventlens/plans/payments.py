@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventlens.functions.time import floor_div
 from eventlens.operators.orders import order_status_of
 from eventlens.operators.payments import interval_join, payments_of, receipts_of, reconcile
 from eventlens.sources.tables import read_table
@@ -63,6 +64,28 @@ def order_settlement(spark: SparkSession, base_dir: str) -> DataFrame:
     return settlement_of(read_table(spark, base_dir, "order_events"), read_table(spark, base_dir, "receipts"))
 
 
+def delay_profile_of(matched: DataFrame) -> DataFrame:
+    """Quantiles of receipt time minus payment time in seconds, per pay channel and hour of payment.
+
+    A quantile is the smallest delay that at least that share of the pairs does not exceed. Pairs are
+    counted per distinct delay first, so a busy hour is ranked over its delays, not over its pairs.
+    """
+    paid, group = F.unix_seconds("pay_time"), ["pay_channel", "window_end"]
+    counted = (matched.groupBy("pay_channel", F.timestamp_seconds((floor_div(paid, 3600) + 1) * 3600).alias("window_end"),
+                               (F.unix_seconds("receipt_time") - paid).alias("_delay"))
+               .agg(F.count(F.lit(1)).alias("_n")))
+    every = Window.partitionBy(*group)
+    ranked = counted.select(*group, "_delay", "_n", F.sum("_n").over(every.orderBy("_delay")).alias("_upto"),
+                            F.sum("_n").over(every).alias("_all"))
+    quantiles = [F.min(F.when(F.col("_upto") * 100 >= F.col("_all") * p, F.col("_delay"))).alias(f"p{p}") for p in (50, 90, 99)]
+    return ranked.groupBy(*group).agg(F.sum("_n").alias("pairs"), *quantiles)
+
+
+def receipt_delay_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How long receipts take after their payments, to tell whether the reconciliation waits fit."""
+    return delay_profile_of(payment_reconciliation_no_expiry(spark, base_dir).where(F.col("status") == "matched"))
+
+
 _PAYS = "SELECT tx_id, order_id, epoch_s AS t, seq FROM order_events WHERE event_type = 'pay' AND tx_id <> ''"
 _RECEIPTS = "SELECT tx_id, pay_channel, epoch_s AS t, seq FROM receipts WHERE tx_id <> ''"
 
@@ -136,6 +159,17 @@ FROM outs
 PAYMENT_RECONCILIATION_SQL = _reconciliation_sql(5, 3)
 PAYMENT_RECONCILIATION_NO_EXPIRY_SQL = _reconciliation_sql(None, None)
 
+RECEIPT_DELAY_PROFILE_SQL = f"""
+WITH m AS (SELECT pay_channel, CAST(epoch(pay_time) AS BIGINT) // 3600 + 1 AS w, CAST(epoch(receipt_time) - epoch(pay_time) AS BIGINT) AS d
+           FROM ({PAYMENT_RECONCILIATION_NO_EXPIRY_SQL}) WHERE status = 'matched'),
+r AS (SELECT *, row_number() OVER (PARTITION BY pay_channel, w ORDER BY d) AS i, count(*) OVER (PARTITION BY pay_channel, w) AS n
+      FROM m)
+SELECT pay_channel, make_timestamp(w * 3600 * 1000000) AS window_end, count(*) AS pairs,
+       min(d) FILTER (WHERE i * 100 >= n * 50) AS p50, min(d) FILTER (WHERE i * 100 >= n * 90) AS p90,
+       min(d) FILTER (WHERE i * 100 >= n * 99) AS p99
+FROM r GROUP BY pay_channel, w
+"""
+
 UNMATCHED_PAYMENTS_SQL = f"""
 SELECT tx_id, order_id, pay_time, pay_seq FROM ({PAYMENT_RECONCILIATION_SQL}) WHERE status = 'unmatched_pay'
 """

@@ -23,6 +23,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "ad_clicks": _schema(("user_id", L), ("ad_id", L), ("province", S), ("city", S), ("epoch_s", L), ("seq", L)),
     "marketing_events": _schema(("user_id", S), ("behavior", S), ("channel", S), ("epoch_ms", L), ("seq", L)),
     "logins": _schema(("user_id", L), ("ip", S), ("event_type", S), ("epoch_s", L), ("seq", L)),
+    "app_logins": _schema(("user_id", L), ("ip", S), ("event_type", S), ("epoch_s", L), ("seq", L)),
     "order_events": _schema(("order_id", L), ("event_type", S), ("tx_id", S), ("epoch_s", L), ("seq", L)),
     "receipts": _schema(("tx_id", S), ("pay_channel", S), ("epoch_s", L), ("seq", L)),
 }

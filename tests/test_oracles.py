@@ -6,7 +6,7 @@ import pytest
 
 from tests.oracle import assert_same, duck
 
-MODULES = ["behavior", "traffic", "market", "validation", "logins", "orders", "payments"]
+MODULES = ["behavior", "traffic", "market", "validation", "logins", "orders", "payments", "overview"]
 
 
 def _cases():
