@@ -2,8 +2,8 @@
 
 A rolling hash over the bytes triggers cuts that depend on nearby text only, so equal text is cut into equal phrases
 wherever it stands. Most repeats are then whole phrases and are settled on the dictionary of distinct phrases. Only where
-different phrases share a trigger are their suffixes compared: they are brought in order by their first bytes, as many as
-a repeat needs, and the first in corpus order keeps its place.
+different phrases share a trigger and enough text on one side of it are their suffixes compared: they are brought in order
+by their first bytes, as many as a repeat needs, and the first in corpus order keeps its place.
 """
 
 from __future__ import annotations
@@ -24,18 +24,18 @@ TRIGGER_BYTES = 24
 BITMAP_BITS = 1 << 26
 AS_IS = np.arange(256, dtype=np.uint8)
 DOCUMENT = ("doc_id", "text_key")
-PHRASE = "trigger long, phrase long, doc_id long, text_key long, at int, size int"
+PHRASE = "trigger long, phrase long, doc_id long, text_key long, at int, size int, early int, before int, after int"
 
 
 def cut_phrases(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Text, start, number of strings and trigger of each phrase.
+    """Text, start, number of strings, trigger and the trigger's place of each phrase.
 
     A string of ``length`` bytes is triggered by the lowest rolling hash in it, the first of equal ones. Neighbouring
     strings triggered at one place form a phrase, which reaches to the end of its last string.
     """
     n = len(data) - length + 1
     if n <= 0:
-        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),)
+        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64), np.zeros(0, np.int64))
     at = np.arange(len(data) - TRIGGER_BYTES + 1)
     lowest, reach, places = hash_slices(data, at, at + TRIGGER_BYTES, AS_IS), 1, length - TRIGGER_BYTES + 1
     while reach < places:
@@ -46,23 +46,37 @@ def cut_phrases(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.
     owner = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
     whole = np.flatnonzero(owner[:n] == owner[length - 1 :])
     if not len(whole):
-        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),)
+        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64), np.zeros(0, np.int64))
     new = np.ones(len(whole), bool)
     new[1:] = (np.diff(whole) > 1) | (at[whole[1:]] != at[whole[:-1]])
     first = np.flatnonzero(new)
     starts = whole[first]
-    return owner[starts], starts, np.diff(np.r_[first, len(whole)]), lowest[starts]
+    return owner[starts], starts, np.diff(np.r_[first, len(whole)]), lowest[starts], at[starts]
+
+
+def _surroundings(data: np.ndarray, start: np.ndarray, size: np.ndarray, place: np.ndarray, length: int) -> list[np.ndarray]:
+    """How many strings of each phrase start early, and short hashes of what its early and its late strings have in common.
+
+    A string holds its trigger and half of its other bytes on one side of it: before it if the string starts early, after
+    it if not. Equal strings agree in that stretch, so phrases that share neither stretch have no string in common.
+    """
+    half = (length - TRIGGER_BYTES) // 2
+    early = np.clip(place - half - start + 1, 0, size)
+    before = hash_slices(data, np.where(early > 0, place - half, place), place + TRIGGER_BYTES, AS_IS)
+    after = hash_slices(data, place, np.where(early < size, place + length - half, place), AS_IS)
+    return [early.astype(np.int32), *((h >> np.uint64(32)).astype(np.uint32).view(np.int32) for h in (before, after))]
 
 
 def _phrases(docs: DataFrame, length: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in packs(batches):
-            text, start, size, trigger = cut_phrases(data, offsets, length)
+            text, start, size, trigger, place = cut_phrases(data, offsets, length)
             phrase = hash_slices(data, start, start + size + length - 1, AS_IS)
             yield pa.RecordBatch.from_arrays([
                 pa.array(trigger.view(np.int64)), pa.array(phrase.view(np.int64)), rows["doc_id"].take(pa.array(text)),
                 rows["text_key"].take(pa.array(text)), pa.array((start - offsets[text]).astype(np.int32)),
-                pa.array(size.astype(np.int32))], ["trigger", "phrase", "doc_id", "text_key", "at", "size"])
+                pa.array(size.astype(np.int32)), *map(pa.array, _surroundings(data, start, size, place, length))],
+                ["trigger", "phrase", "doc_id", "text_key", "at", "size", "early", "before", "after"])
 
     return docs.mapInArrow(run, PHRASE)
 
@@ -86,6 +100,17 @@ def _strings(docs: DataFrame, length: int) -> DataFrame:
     return docs.mapInArrow(run, "trigger long, string long, doc_id long, text_key long, at int")
 
 
+def _comparable(phrases: DataFrame) -> DataFrame:
+    """The early and the late part of each distinct phrase, where another phrase of its trigger has the same surroundings."""
+    early = F.struct(F.lit(True).alias("is_early"), F.col("before").alias("near"), "at", F.col("early").alias("size"))
+    late = F.struct(F.lit(False).alias("is_early"), F.col("after").alias("near"), (F.col("at") + F.col("early")).alias("at"),
+                    (F.col("size") - F.col("early")).alias("size"))
+    parts = phrases.select("trigger", "doc_id", "text_key", F.inline(F.array(early, late))).where("size > 0")
+    keys = ["trigger", "is_early", "near"]
+    alike = parts.groupBy(*keys).agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    return parts.join(alike, keys).drop("is_early", "near")
+
+
 def _may_be_in(frame: DataFrame, rows: DataFrame, *keys: str) -> DataFrame:
     """Mark the rows of a frame whose keys may be in rows (``listed``): all that are, and few others."""
     slot = F.pmod(F.xxhash64(*keys), F.lit(BITMAP_BITS))
@@ -122,12 +147,14 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     shared = saved(shared.where("n > 1").drop("n"))
     found = saved(_may_be_in(phrases, shared, "trigger").where("listed").drop("listed").join(shared, "trigger"))
     place = F.struct("doc_id", "text_key", "at", "size")
-    dictionary = saved(found.groupBy("trigger", "phrase", "mixed").agg(F.min(place).alias("first"), F.count("*").alias("n")))
+    dictionary = saved(found.groupBy("trigger", "phrase", "mixed").agg(
+        F.min(place).alias("first"), F.count("*").alias("n"), *[F.first(c).alias(c) for c in ("early", "before", "after")]))
     firsts = dictionary.where("n > 1").select("trigger", "phrase", "first")
     copies = found.join(firsts, ["trigger", "phrase"]).where(place != F.col("first")).select(
         "doc_id", "text_key", "at", (F.col("size") + length - 1).alias("size"))
 
-    unsure = saved(_listed_by_doc(dictionary.where("mixed").select("trigger", "first.*"), "spans", "at", "size", "trigger"))
+    parts = _comparable(dictionary.where("mixed").select("trigger", "first.*", "early", "before", "after"))
+    unsure = saved(_listed_by_doc(parts, "spans", "at", "size", "trigger"))
     some = _may_be_in(docs, unsure, *DOCUMENT).where("listed")
     some = some.join(unsure, _same_doc(some, unsure)).select(some["doc_id"], some["text_key"], "text", "spans")
     strings = saved(_strings(some, length))
