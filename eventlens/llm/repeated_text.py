@@ -159,8 +159,9 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     some = some.join(unsure, _same_doc(some, unsure)).select(some["doc_id"], some["text_key"], "text", "spans")
     strings = saved(_strings(some, length))
     place = F.struct("doc_id", "text_key", "at")
-    again = strings.groupBy("trigger", "string").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
-    again = strings.join(again, ["trigger", "string"]).where(place != F.col("first")).select(
+    key = ["trigger", "string"]
+    again = saved(strings.groupBy(*key).agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"))
+    again = _may_be_in(strings, again, *key).where("listed").join(again, key).where(place != F.col("first")).select(
         "doc_id", "text_key", "at", F.lit(length).alias("size"))
 
     removed = saved(_listed_by_doc(copies.unionAll(again), "spans", "at", "size"))
