@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventlens.operators.clicks import blacklist_warnings, cap_clicks
-from eventlens.operators.logins import fail_bursts, fail_pairs_by_arrival, fail_pairs_by_event_time
+from eventlens.operators.logins import (attack_bursts, fail_bursts, fail_pairs_by_arrival, fail_pairs_by_event_time,
+                                        successes_after_failures)
 from eventlens.operators.orders import match_create_to_pay, order_status_of
 from eventlens.operators.payments import interval_join, payments_of, receipts_of, reconcile
 from eventlens.operators.ranking import top_n
@@ -302,3 +303,30 @@ def test_order_match_across_hour_chunks(spark):
     late = orders(spark, [(3500, "create"), (7300, "pay")])
     assert match_create_to_pay(late).first()["status"] == "timeout"
     assert match_create_to_pay(late, chunk_seconds=60).first()["status"] == "timeout"
+
+
+def _fails(ip, offsets):
+    """Made-up failures of one account each, at seconds after T0."""
+    return [(i, ip, "fail", T0 + s, i) for i, s in enumerate(offsets)]
+
+
+def test_attack_needs_five_accounts_within_a_minute(spark):
+    schema = "user_id bigint, ip string, event_type string, epoch_s bigint, seq bigint"
+    rows = _fails("in", [0, 15, 30, 45, 60]) + _fails("out", [0, 15, 30, 45, 61])
+    rows += _fails("long", [0, 1, 2, 3, 50, 51, 52, 53, 110]) + _fails("two", [0] * 5 + [61] * 5)
+    rows += [(1, "same", "fail", T0 + s, s) for s in range(9)] + _fails(None, [0] * 6)
+    got = {(r.ip, r.first_fail, r.last_fail, r.accounts, r.fails) for r in attack_bursts(spark.createDataFrame(rows, schema)).collect()}
+    assert got == {("in", ts(T0), ts(T0 + 60), 5, 5), ("long", ts(T0), ts(T0 + 110), 9, 9),
+                   ("two", ts(T0), ts(T0), 5, 5), ("two", ts(T0 + 61), ts(T0 + 61), 5, 5)}
+
+
+def test_success_after_failures_from_its_own_address(spark):
+    # Made-up logins: (user, address, type, seconds).
+    events = [(1, "a", "fail", 0), (1, "a", "fail", 3), (1, "a", "fail", 5), (1, "a", "success", 6),
+              (2, "a", "fail", 0), (2, "b", "fail", 1), (2, "b", "success", 2),
+              (3, "a", "fail", 0), (3, "a", "fail", 1), (3, "a", "logout", 1), (3, "a", "success", 2),
+              (4, None, "fail", 0), (4, None, "fail", 1), (4, None, "success", 2)]
+    rows = [(u, ip, kind, T0 + t, n) for n, (u, ip, kind, t) in enumerate(events)]
+    logins = spark.createDataFrame(rows + rows[1:3], "user_id bigint, ip string, event_type string, epoch_s bigint, seq bigint")
+    got = [tuple(r) for r in successes_after_failures(logins).collect()]
+    assert got == [(1, 3, T0 + 6, "a", T0 + 3, 2)]
