@@ -20,7 +20,6 @@ def _cases():
 
 
 CASES = _cases()
-HEAVY = {"channel_counts", "ad_clicks_by_province", "capped_clicks_by_province"}
 
 
 @pytest.fixture(scope="module")
@@ -31,8 +30,6 @@ def cons(sf_dir, odd_dir):
 @pytest.mark.parametrize("mod,name", CASES, ids=[c[1] for c in CASES])
 @pytest.mark.parametrize("which", ["sf", "odd"])
 def test_job_matches_sql(spark, cons, sf_dir, odd_dir, tmp_path, mod, name, which):
-    if which == "odd" and name in HEAVY:
-        pytest.skip("covered at sf0.01")
     m = importlib.import_module(f"eventlens.plans.{mod}")
     base = sf_dir if which == "sf" else odd_dir
     assert_same(getattr(m, name)(spark, base), cons[which], getattr(m, name.upper() + "_SQL"), str(tmp_path))
