@@ -48,15 +48,12 @@ def unmatched_receipts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def settlement_of(order_events: DataFrame, receipts: DataFrame) -> DataFrame:
     """Per order: its status, and whether any of its payments was matched by a receipt."""
-    status = order_status_of(order_events).select("order_id", "status")
+    status = order_status_of(order_events).select("order_id", "status", "pay_time")
     rec = reconcile(payments_of(order_events), receipts_of(receipts), PAY_WAIT, RECEIPT_WAIT)
     confirmed = (rec.where(F.col("status") == "matched").select("order_id").distinct()
                  .withColumn("_confirmed", F.lit(True)))
-    paying = order_events.where(F.col("event_type") == "pay").select("order_id").distinct()
-    receipt_status = F.when(F.col("_confirmed"), F.lit("confirmed")).when(F.col("_pays"), F.lit("unconfirmed"))
-    return (status.join(paying.withColumn("_pays", F.lit(True)), "order_id", "left")
-            .join(confirmed, "order_id", "left")
-            .select("order_id", "status", receipt_status.alias("receipt_status")))
+    receipt_status = F.when(F.col("_confirmed"), F.lit("confirmed")).when(F.col("pay_time").isNotNull(), F.lit("unconfirmed"))
+    return status.join(confirmed, "order_id", "left").select("order_id", "status", receipt_status.alias("receipt_status"))
 
 
 def order_settlement(spark: SparkSession, base_dir: str) -> DataFrame:
