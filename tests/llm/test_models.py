@@ -38,6 +38,19 @@ def test_secrets_are_found_by_their_form(spark):
     assert find_personal_data(table.limit(0), redactor).count() == 0
 
 
+def test_rare_secrets_are_learned(spark):
+    # keys made up for this test; 1 text in 100 names one
+    choose = random.Random(6)
+    keys = ["".join(choose.choices("0123456789abcdef", k=40)) for _ in range(22)]
+    rows = [(f"order {i} of 2024-01-02 2024-01-03 and {'=' * (16 + i % 9)}",) for i in range(2000)]
+    rows += [(f'see token = "{k}" there',) for k in keys[:20]]
+    redactor = fit_redactor(spark.createDataFrame(rows, "text string"), texts=40)
+    new = spark.createDataFrame([(f'token = "{keys[20]}"',), (f"it was {keys[21]} then",), rows[0]], "text string")
+    assert [r.text for r in redact(new, redactor).collect()] == ['token = "<secret>"', "it was <secret> then", rows[0][0]]
+    one = fit_redactor(spark.createDataFrame(rows[:2001], "text string"), texts=40)
+    assert [r.text for r in redact(new, one).collect()][0] == 'token = "<secret>"'
+
+
 @pytest.fixture(scope="module")
 def pages(spark):
     story = "<p>Rain fell over the old town, and nobody minded at all. The cat sat on a warm mat.</p>"
