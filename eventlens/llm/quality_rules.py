@@ -18,6 +18,8 @@ SENTENCE_END = r"""[.!?…:;。！？।]["'”’»)\]]*\s*$"""
 #: Wording of notices that sites put around an article.
 BOILERPLATE = (r"(?i)\b(all rights reserved|licensed under|terms of (use|service)|privacy policy|cookie(s| policy)\b"
                r"|sign up for our newsletter|enable javascript|skip to (main )?content|share (this|on)\b)")
+#: Words of a line that one such wording accounts for; a notice has it in every sentence or so.
+BOILERPLATE_WORDS = 10
 #: A line without an end of sentence passes from this many words on.
 LONG_LINE_WORDS = 10
 
@@ -53,10 +55,14 @@ def _repeated_words(words: Column) -> Column:
 
 
 def good_line(line: Column) -> Column:
-    """Whether a line reads like running text. Lines that fail are menus, tables, noise, shouting or notices."""
+    """Whether a line reads like running text. Lines that fail are menus, tables, noise, shouting or notices.
+
+    A long line that only mentions a notice's wording passes: more than half of its words have to belong to notices.
+    """
     def judge(n: Column) -> Column:
         sentence = (n >= LONG_LINE_WORDS) | F.right(line, F.lit(6)).rlike(SENTENCE_END)
-        return sentence & (F.regexp_count(line, F.lit(NOISE)) * 4 <= n) & ~line.rlike(BOILERPLATE)
+        notices = F.regexp_count(line, F.lit(BOILERPLATE)) * BOILERPLATE_WORDS
+        return sentence & (F.regexp_count(line, F.lit(NOISE)) * 4 <= n) & (notices * 2 <= n)
 
     return let(F.regexp_count(line, F.lit(WORD)), judge)
 

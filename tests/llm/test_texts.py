@@ -59,6 +59,14 @@ def test_quality_measures(docs, empty):
     assert apply_quality_rules(empty).count() == 0
 
 
+def test_long_lines_may_mention_a_notice(spark):
+    story = " ".join(f"word{i}" for i in range(90)) + "."
+    notice = "We use cookies to make this site better for all of our readers."
+    texts = [f"{story} Then the baker gave out cookies.", f"{story}\n{notice}", f"{notice} See our privacy policy."]
+    rows = apply_quality_rules(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id")
+    assert [(r.kept, r.cleaned) for r in rows.collect()] == [(True, texts[0]), (True, story), (False, "")]
+
+
 def test_repeats_are_removed(docs, empty):
     seen, expected = set(), {}
     for row in docs.orderBy("doc_id").collect():
