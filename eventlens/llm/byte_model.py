@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 from eventlens.llm.frames import crc32_mod, read, saved, with_computed
 from eventlens.llm.words import NOT_SPACE, find_words, hash_slices, mix, packs
 
-#: Bytes of context at most. A text's first bytes have zeros before them.
-DEPTH = 4
+#: Bytes of context at most, 7 for a key of 64 bits. A text's first bytes have zeros before them.
+DEPTH = 7
+#: Grams are weighed in groups of about GROUP_KEYS; those that have their SHARED nearest bytes in common stay together.
+SHARED = 2
+GROUP_KEYS = 100_000
 #: Keys that a task holds before it passes their counts on, and keys of one table that is sent to all tasks.
 HELD_KEYS = 3_000_000
 TABLE_KEYS = 1 << 22
@@ -95,12 +98,12 @@ def _kt(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1.0) - np.log(np.pi)
 
 
-def weigh(keys: np.ndarray, counts: np.ndarray, root: pd.DataFrame | None) -> pd.DataFrame:
-    """Weigh the contexts that share their nearest byte, from the longest up.
+def weigh(keys: np.ndarray, counts: np.ndarray, upper: list[pd.DataFrame] | None) -> pd.DataFrame:
+    """Weigh contexts from the longest up; grams that share their SHARED nearest bytes have to come together.
 
-    A byte is eight binary choices, each with a node in every context. Without ``root``: the counts and log
-    probability of each choice's node one byte deep. With the weights and estimates of the nodes without context: the
-    natural log probability of each gram.
+    A byte is eight binary choices, each with a node in every context. Without ``upper``: the counts and log probability
+    that each node SHARED bytes deep adds to the node one byte shorter. With the nodes of the shorter contexts, the longest
+    first: the natural log probability of each gram.
     """
     byte = (keys & np.uint64(255)).astype(np.int64)
     total, nodes = np.zeros(len(keys)), []
@@ -108,9 +111,8 @@ def weigh(keys: np.ndarray, counts: np.ndarray, root: pd.DataFrame | None) -> pd
         one = byte >> (7 - bit) & 1
         choice = 1 << bit | byte >> (8 - bit)
         chance = below = first = None
-        for depth in range(DEPTH, 0, -1):
-            context = keys >> np.uint64(8 * (DEPTH - depth + 1))
-            _, at, node = np.unique(context << np.uint64(8) | choice.astype(np.uint64), return_index=True, return_inverse=True)
+        for depth in range(DEPTH, SHARED - 1, -1):
+            _, at, node = np.unique(_node(keys, choice, depth), return_index=True, return_inverse=True)
             ones, both = np.bincount(node, counts * one), np.bincount(node, counts)
             own = _kt(both - ones, ones)
             estimate = (np.where(one, ones[node], (both - ones)[node]) + 0.5) / (both[node] + 1)
@@ -121,30 +123,49 @@ def weigh(keys: np.ndarray, counts: np.ndarray, root: pd.DataFrame | None) -> pd
                 stop = np.exp(own - np.log(2) - weighted)[node]
                 chance = stop * estimate + (1 - stop) * chance
             below, first = weighted, at
-        if root is None:
-            nodes.append(pd.DataFrame({"choice": choice[first], "zeros": both - ones, "ones": ones, "below": below}))
-        else:
-            top = root.loc[choice]
-            estimate = np.where(one, top["one"], 1 - top["one"])
-            total += np.log(top["stop"].to_numpy() * estimate + (1 - top["stop"].to_numpy()) * chance)
-    return pd.concat(nodes) if root is None else pd.DataFrame({"key": keys.view(np.int64), "chance": total})
+        if upper is None:
+            nodes.append(pd.DataFrame({"node": _node(keys, choice, SHARED - 1)[first].view(np.int64), "zeros": both - ones,
+                                       "ones": ones, "below": below}))
+            continue
+        for depth, table in zip(range(SHARED - 1, -1, -1), upper, strict=True):
+            top = table.loc[_node(keys, choice, depth).view(np.int64)]
+            stop = top["stop"].to_numpy()
+            chance = stop * np.where(one, top["one"], 1 - top["one"]) + (1 - stop) * chance
+        total += np.log(chance)
+    return pd.concat(nodes) if upper is None else pd.DataFrame({"key": keys.view(np.int64), "chance": total})
+
+
+def _node(keys: np.ndarray, choice: np.ndarray, depth: int) -> np.ndarray:
+    """The node of a choice in the context of the ``depth`` nearest bytes, as one number."""
+    context = keys >> np.uint64(8 * (DEPTH - depth + 1)) if depth else np.zeros(len(keys), np.uint64)
+    return context << np.uint64(8) | choice.astype(np.uint64)
+
+
+def short_contexts(nodes: pd.DataFrame) -> list[pd.DataFrame]:
+    """The estimate of a one, and the weight, of each node with fewer than SHARED bytes of context, the longest first."""
+    upper = []
+    for _ in range(SHARED):
+        nodes = nodes.groupby("node").sum()
+        own = _kt(nodes["zeros"], nodes["ones"])
+        both = np.logaddexp(own, nodes["below"])
+        upper.append(pd.DataFrame({"one": (nodes["ones"] + 0.5) / (nodes["zeros"] + nodes["ones"] + 1), "stop": np.exp(own - both)}))
+        node = nodes.index.to_numpy()
+        nodes = nodes.assign(below=both - np.log(2), node=node >> 16 << 8 | node & 255).reset_index(drop=True)
+    return upper
 
 
 def fit_contexts(counts: DataFrame) -> DataFrame:
     """The log probability of each gram (key, n), its last byte after the others, with all context lengths mixed."""
-    def groups(root: pd.DataFrame | None):
+    def groups(upper: list[pd.DataFrame] | None):
         def run(rows: pd.DataFrame) -> pd.DataFrame:
-            return weigh(rows["key"].to_numpy().view(np.uint64), rows["n"].to_numpy(float), root)
+            return weigh(rows["key"].to_numpy().view(np.uint64), rows["n"].to_numpy(float), upper)
         return run
 
-    nearest = counts.groupBy(F.shiftright("key", 8 * DEPTH).alias("nearest"))
-    nodes = nearest.applyInPandas(groups(None), "choice long, zeros double, ones double, below double")
-    root = nodes.groupBy("choice").agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"),
-                                       F.sum("below").alias("below")).toPandas().set_index("choice")
-    own = _kt(root["zeros"], root["ones"])
-    root = pd.DataFrame({"one": (root["ones"] + 0.5) / (root["zeros"] + root["ones"] + 1),
-                         "stop": np.exp(own - np.logaddexp(own, root["below"]))})
-    return nearest.applyInPandas(groups(root), "key long, chance double")
+    nearest = F.xxhash64(F.shiftrightunsigned("key", 8 * (DEPTH + 1 - SHARED)))
+    nearest = counts.groupBy(F.pmod(nearest, F.lit(counts.count() // GROUP_KEYS + 1)).alias("nearest"))
+    nodes = nearest.applyInPandas(groups(None), "node long, zeros double, ones double, below double")
+    nodes = nodes.groupBy("node").agg(*[F.sum(c).alias(c) for c in ("zeros", "ones", "below")])
+    return nearest.applyInPandas(groups(short_contexts(nodes.toPandas())), "key long, chance double")
 
 
 class Lookup:
@@ -153,7 +174,7 @@ class Lookup:
     def __init__(self, keys: np.ndarray, values: np.ndarray):
         self.levels = []
         while len(keys):
-            bits = max(4, int(len(keys) * 3).bit_length())
+            bits = max(4, (len(keys) * 3 // 2).bit_length())
             slot = self._slot(keys, len(self.levels), bits)
             # free slots hold a key that is only looked for in its own slot, which isn't free
             held, found = np.full(1 << bits, keys[0]), np.zeros(1 << bits, values.dtype)

@@ -139,6 +139,14 @@ def test_text_scores(docs, empty):
     assert score_texts(empty.withColumn("learn", F.lit(True))).count() == 0
 
 
+def test_scores_follow_long_contexts(spark):
+    choose = random.Random(8)
+    texts = [" ".join(f"{d}-----{d}" for d in choose.choices("123456789", k=50)) for _ in range(20)] + ["3-----3", "3-----4"]
+    table = spark.createDataFrame([(i, t, i < 20) for i, t in enumerate(texts)], "doc_id long, text string, learn boolean")
+    scores = {r.doc_id: r.score for r in score_texts(table).collect()}
+    assert scores[20] > scores[21] + 1
+
+
 def test_exact_personal_data():
     # made up for this test; the numbers belong to nobody
     text = "x.y@mail.example.com 10.0.0.300 10.0.0.1 4111 1111 1111 1111 4111111111111112 +1 (555) 010-0000 @@"
