@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,9 +15,8 @@ from eventlens.llm.frames import read, saved, with_computed
 from eventlens.llm.graph import components
 from eventlens.llm.words import NOT_SPACE, find_words, hash_slices, mix, shingles
 
-#: Bands of a signature. Each holds minimum and maximum under two hash functions, so a pair that shares 85 % of its
-#: shingles misses all bands in about 1 of 100,000 cases, and one that shares 80 % in about 1 of 5,000.
-BANDS = 16
+#: How often a pair that is just similar enough may share no band of its signatures, and so never be compared.
+MISSED = 1e-5
 #: Members of each group that are compared with all others at first, see link_groups.
 PIVOTS = 3
 #: Members of a group that one task compares with as many others.
@@ -34,19 +34,27 @@ def _sets(size: int, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
     return hashes[new], np.searchsorted(owner[new], np.arange(len(offsets)))
 
 
-def sign(size: int):
+def band_count(percent: int) -> int:
+    """Bands that a signature needs, so that at most MISSED of the pairs that share ``percent`` of their shingles share none.
+
+    A band holds minimum and maximum under two hash functions, so such a pair has it in common with the share's 4th power.
+    """
+    return 1 if percent >= 100 else math.ceil(math.log(MISSED) / math.log1p(-((percent / 100) ** 4)))
+
+
+def sign(size: int, n_bands: int):
     """Set size, a 128-bit digest of the set and the band keys of each text; empty sets have no digest and no bands."""
     def compute(_: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> list:
         hashes, begin = _sets(size, data, offsets)
         counts = np.diff(begin)
         full = np.flatnonzero(counts)
         at = begin[:-1][full]
-        bands = np.zeros((len(counts), BANDS), np.uint64)
+        bands = np.zeros((len(counts), n_bands), np.uint64)
         digest = [np.zeros(len(counts), np.uint64) for _ in range(2)]
         if len(full):
             for i in range(2):
                 digest[i][full] = np.add.reduceat(mix(hashes + np.uint64(i + 1)), at)
-            for band in range(BANDS):
+            for band in range(n_bands):
                 key = np.full(len(full), band + 1, np.uint64)
                 for i in range(2):
                     under = hashes * np.uint64(2 * int(mix(np.uint64([2 * band + i + 1]))[0] >> np.uint64(1)) % 2**64 | 1)
@@ -54,7 +62,7 @@ def sign(size: int):
                     for end in (np.minimum, np.maximum):
                         key = mix(key * np.uint64(3) + mix(end.reduceat(under, at)))
                 bands[full, band] = key
-        lists = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum((counts > 0) * BANDS)], pa.int32()),
+        lists = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum((counts > 0) * n_bands)], pa.int32()),
                                          pa.array(bands[full].ravel().view(np.int64)))
         return [counts.astype(np.int64), digest[0].view(np.int64), digest[1].view(np.int64), lists]
 
@@ -143,7 +151,7 @@ def group_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) ->
     empty texts have no shingles and stay alone; so do rows with a null doc_id. Repeated rows get equal results.
     """
     signed = saved(with_computed(docs.select("doc_id", "text"), "n_shingles long, d1 long, d2 long, bands array<long>",
-                                 sign(size)).drop("text"))
+                                 sign(size, band_count(percent))).drop("text"))
     members = signed.where("n_shingles > 0 and doc_id is not null")
     distinct = members.groupBy("d1", "d2").agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands"))
     distinct = saved(distinct)

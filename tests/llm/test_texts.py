@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from eventlens.llm.byte_model import score_texts
 from eventlens.llm.decontamination import find_benchmark_passages
 from eventlens.llm.mixing import highest_quotients, mix_sources, share_out
-from eventlens.llm.near_duplicates import group_near_duplicates
+from eventlens.llm.near_duplicates import band_count, group_near_duplicates
 from eventlens.llm.personal_data import exact_spans
 from eventlens.llm.quality_rules import apply_quality_rules
 from eventlens.llm.repeated_text import remove_repeats
@@ -97,6 +97,11 @@ def test_near_duplicates(docs, size, percent):
     assert {r.doc_id: (r.component_id, r.n_shingles) for r in found} == {i: (root[i], len(sets[i])) for i in sets}
 
 
+@pytest.mark.parametrize("percent", [60, 80, 85, 95])
+def test_few_pairs_share_no_band(percent):
+    assert (1 - (percent / 100) ** 4) ** band_count(percent) <= 1e-5
+
+
 def test_benchmark_passages(spark, docs, empty):
     texts = made_up_texts()
     long_ = next(i for i, text in enumerate(texts) if len(text.split()) > 60)
