@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.time import duration_us, floor_div
-from eventlens.operators.scan import running_sum
+from eventlens.operators.scan import join_on_keys, running_sum, states_before
 from eventlens.operators.sequence import neighbor
 
 TIME_CHUNK_S = 60
+BURST_CHUNK_S = 256
 SEQ_CHUNK = 1 << 16
 
 
@@ -66,49 +67,64 @@ def fail_bursts(logins: DataFrame, within="2 seconds", min_fails: int = 2) -> Da
     opens the next burst. Each uncancelled burst with at least ``min_fails`` failures gives one row:
     user_id, first_fail, last_fail, fails, message.
 
-    A failure more than a span after the previous failure, or after a non-failure, always opens a burst,
-    so the user's failures split into independent runs at those points. Runs are found with window
-    functions; only within a run is the greedy chain of burst starts folded, over the run's distinct
-    seconds with their failure counts.
+    A user's events are scanned in chunks of time. Within a chunk every non-failure ends a stretch of failures, and
+    what follows starts afresh. Only a chunk's first stretch depends on earlier chunks: its first seconds may belong
+    to the last burst of the chunk before. Each chunk is folded for every possible number of such seconds, over distinct
+    seconds and not over rows; ``states_before`` chains the answers, and each stretch then gives its bursts on its own.
     """
     span = _seconds(within)
-    ev = _prepared(logins)
-    chunk = floor_div(F.col("epoch_s"), TIME_CHUNK_S)
-    ev = neighbor(ev, ["user_id"], ["epoch_s", "seq"], chunk, ["is_fail", "epoch_s"], "prev")
-    ev = neighbor(ev, ["user_id"], ["epoch_s", "seq"], chunk, ["is_fail", "epoch_s"], "next")
-    fails = ev.where("is_fail").withColumn(
-        "_start", (F.col("prev_is_fail").isNull() | ~F.col("prev_is_fail")
-                   | (F.col("epoch_s") - F.col("prev_epoch_s") > span)).cast("long"))
-    runs = running_sum(fails, ["user_id"], floor_div(F.col("epoch_s"), TIME_CHUNK_S), ["epoch_s", "seq"], "_start", "_run")
-    stopper = F.when(F.col("next_is_fail").isNotNull() & ~F.col("next_is_fail"), F.col("next_epoch_s"))
-    # Only distinct failure times matter to the chain: failures are counted per second first, so a run's
-    # array holds at most one entry per second of the run, however many rows a bot sends.
-    per_second = runs.groupBy("user_id", "_run", "epoch_s").agg(F.count(F.lit(1)).alias("_n"), F.max(stopper).alias("_stop"))
-    grouped = per_second.groupBy("user_id", "_run").agg(
-        F.array_sort(F.collect_list(F.struct("epoch_s", "_n"))).alias("_ev"),
-        F.max("_stop").alias("_stop"))
-    zero = F.lit(0).cast("long")
+    length = max(BURST_CHUNK_S, span + 1)
+    chunk, stretch = ["user_id", "at"], ["user_id", "at", "_stretch"]
+    ev = _prepared(logins).withColumn("at", floor_div(F.col("epoch_s"), length))
+    ended = F.sum(F.when(F.col("is_fail"), 0).otherwise(1)).over(Window.partitionBy(*chunk).orderBy("epoch_s", "seq").rowsBetween(
+        Window.unboundedPreceding, 0))
+    ev = ev.withColumn("_stretch", F.when(F.col("is_fail"), ended).otherwise(ended - 1))  # a non-failure belongs to what it ends
+    seconds = ev.groupBy(*stretch, "is_fail", "epoch_s").agg(F.count(F.lit(1)).alias("_n"))
+    stretches = seconds.groupBy(*stretch).agg(
+        F.array_sort(F.collect_list(F.when(F.col("is_fail"), F.struct("epoch_s", "_n")))).alias("_ev"),
+        F.min(F.when(~F.col("is_fail"), F.col("epoch_s"))).alias("_stop"))
+    stretches = stretches.where((F.size("_ev") > 0) | (F.col("_stretch") == 0)).withColumn("_from", F.col("at") * length)
+    chunks = join_on_keys(stretches, _taken_seconds(stretches, span, length).withColumn("_stretch", F.lit(0).cast("long")), stretch, "left")
+
+    nothing = F.lit(None).cast("long")
     init = F.struct(F.array().cast("array<struct<t0:bigint,last:bigint,n:bigint>>").alias("done"),
-                    F.lit(None).cast("long").alias("t0"), F.lit(None).cast("long").alias("last"), zero.alias("n"))
+                    (F.col("_from") + F.col("state") - 1 - span).alias("t0"), nothing.alias("last"), F.lit(0).cast("long").alias("n"))
+
+    def closed(acc):
+        burst = F.struct(acc["t0"].alias("t0"), acc["last"].alias("last"), acc["n"].alias("n"))
+        return F.when(acc["t0"].isNotNull(), F.array_append(acc["done"], burst)).otherwise(acc["done"])
 
     def step(acc, e):
-        t, n = e["epoch_s"], e["_n"]
-        joins = (acc["n"] > 0) & (t <= acc["t0"] + span)
-        closed = F.when(acc["n"] > 0, F.array_append(acc["done"], F.struct(acc["t0"].alias("t0"), acc["last"].alias("last"),
-                                                                              acc["n"].alias("n")))).otherwise(acc["done"])
-        return F.when(joins, F.struct(acc["done"].alias("done"), acc["t0"].alias("t0"), t.alias("last"),
-                                      (acc["n"] + n).alias("n"))) \
-            .otherwise(F.struct(closed.alias("done"), t.alias("t0"), t.alias("last"), n.alias("n")))
-
-    def finish(acc):
-        cancelled = F.coalesce(F.col("_stop") <= acc["t0"] + span, F.lit(False))
-        last = F.struct(acc["t0"].alias("t0"), acc["last"].alias("last"), acc["n"].alias("n"))
-        return F.when(cancelled, acc["done"]).otherwise(F.array_append(acc["done"], last))
-
-    bursts = grouped.select("user_id", F.explode(F.aggregate("_ev", init, step, finish)).alias("b"))
-    return bursts.where(F.col("b.n") >= min_fails).select(
-        "user_id", _ts("b.t0").alias("first_fail"), _ts("b.last").alias("last_fail"), F.col("b.n").alias("fails"),
-        F.format_string(f"login fail in {span}s for %d times.", F.col("b.n")).alias("message"))
+        t, joins = e["epoch_s"], F.coalesce(e["epoch_s"] <= acc["t0"] + span, F.lit(False))
+        return F.struct(F.when(joins, acc["done"]).otherwise(closed(acc)).alias("done"), F.when(joins, acc["t0"]).otherwise(t).alias("t0"),
+                        t.alias("last"), (F.when(joins, acc["n"]).otherwise(0) + e["_n"]).alias("n"))
+
+    # A burst over a chunk's end comes in two pieces, one from each chunk. No other burst of the user begins with it.
+    pieces = chunks.select(*stretch, "_from", "_stop", F.inline(F.aggregate("_ev", init, step, closed)))
+    in_two = (F.col("t0") < F.col("_from")) | ((F.col("t0") + span >= F.col("_from") + length) & F.col("_stop").isNull())
+    bursts = pieces.groupBy("user_id", "t0", F.when(~in_two, F.col("_stretch")).alias("_stretch")).agg(
+        F.max("last").alias("last"), F.sum("n").alias("n"), F.max("_stop").alias("_stop"))
+    cancelled = F.coalesce(F.col("_stop") <= F.col("t0") + span, F.lit(False))
+    return bursts.where(~cancelled & (F.col("n") >= min_fails)).select(
+        "user_id", _ts("t0").alias("first_fail"), _ts("last").alias("last_fail"), F.col("n").alias("fails"),
+        F.format_string(f"login fail in {span}s for %d times.", F.col("n")).alias("message"))
+
+
+def _taken_seconds(stretches: DataFrame, span: int, length: int) -> DataFrame:
+    """How many first seconds of a chunk belong to a burst of the chunk before: user_id, at and state, where there are any."""
+    ends = stretches.groupBy("user_id", "at", "_from").agg(
+        F.max_by(F.struct("_stretch", "_ev", "_stop"), "_stretch").alias("_last"),
+        F.min(F.when(F.col("_stretch") == 0, F.least(F.get("_ev", F.lit(0))["epoch_s"], "_stop"))).alias("_first"))
+    to_the_end = F.col("_last._stop").isNull() & (F.try_element_at("_last._ev", F.lit(-1))["epoch_s"] >= F.col("_from") + length - span)
+    ends = ends.where(to_the_end | (F.col("_first") < F.col("_from") + span))
+    follows = F.coalesce(F.col("at") - F.lag("at").over(Window.partitionBy("user_id").orderBy("at")) == 1, F.lit(False))
+    moves = F.expr(f"""transform(sequence(0, {span}), s -> if(_last._stop is not null, 0, cast(greatest(0, aggregate(
+        _last._ev, _from - 1 + if(_follows and _last._stretch = 0, s, 0),
+        (taken, e) -> if(e.epoch_s > taken, e.epoch_s + {span}, taken)) - _from - {length - 1}) as int)))""")
+    ends = ends.withColumn("_follows", follows).withColumn("moves", moves)
+    begun = states_before(ends.select("user_id", "at", "moves"), ["user_id"]).where("state > 0")
+    following = ends.where("_follows").select("user_id", "at")
+    return join_on_keys(following, begun, ["user_id", "at"])
 
 
 def attack_bursts(logins: DataFrame, within="60 seconds", min_accounts: int = 5) -> DataFrame:

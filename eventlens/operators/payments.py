@@ -10,11 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.time import duration_us, floor_div
-from eventlens.operators.scan import running_sum
-from eventlens.operators.sequence import neighbor
-from eventlens.operators.skew import HOT_KEY_ROWS, split_hot_keys
 
-CHUNK_SECONDS = 3600
+CHUNK_SECONDS = 60
 PAIR_COLUMNS = ["tx_id", "order_id", "pay_time", "pay_seq", "receipt_time", "receipt_seq", "pay_channel"]
 
 
@@ -43,52 +40,51 @@ def interval_join(pays: DataFrame, receipts: DataFrame, lower="-15 seconds", upp
         F.timestamp_seconds("receipt_s").alias("receipt_time"), "receipt_seq", "pay_channel")
 
 
-def _flag(cond):
-    return F.when(cond, 1).otherwise(0)
+def _events(pays: DataFrame, receipts: DataFrame, chunk_seconds: int) -> DataFrame:
+    """Both sides as one event table; exact copies folded into one event with multiplicity ``m``.
 
-
-def _events(pays: DataFrame, receipts: DataFrame) -> DataFrame:
-    """Both sides as one event table; exact copies folded into one event with multiplicity ``m``."""
+    Events are dealt out by tx_id and chunk of time once, and all later steps keep to that.
+    """
     ev = (pays.select("tx_id", F.lit(0).alias("side"), F.col("pay_s").alias("t"), F.col("pay_seq").alias("s"),
                       "order_id", F.lit(None).cast("string").alias("pay_channel"))
           .unionByName(receipts.select("tx_id", F.lit(1).alias("side"), F.col("receipt_s").alias("t"),
                                        F.col("receipt_seq").alias("s"), F.lit(None).cast("long").alias("order_id"),
                                        "pay_channel")))
-    return ev.groupBy("tx_id", "side", "t", "s", "order_id", "pay_channel").agg(F.count(F.lit(1)).alias("m"))
-
-
-class _KeyScan:
-    """Ordered scans over each tx_id in one window partition."""
-
-    ORDER = ["t", "side", "s"]
+    ev = ev.withColumn("chunk", floor_div(F.col("t"), chunk_seconds)).repartition("tx_id", "chunk")
+    return ev.groupBy("tx_id", "chunk", "side", "t", "s", "order_id", "pay_channel").agg(F.count(F.lit(1)).alias("m"))
 
-    def __init__(self):
-        self.window = Window.partitionBy("tx_id").orderBy(*self.ORDER)
 
-    def neighbor(self, ev, cols, direction):
-        shift, prefix = (F.lag, "prev_") if direction == "prev" else (F.lead, "next_")
-        return ev.select("*", *[shift(c).over(self.window).alias(prefix + c) for c in cols])
+def _xor(a, b):
+    return a != b
 
-    def running(self, ev, value, out, how="sum"):
-        agg = F.sum if how == "sum" else F.max
-        return ev.withColumn(out, agg(value).over(self.window.rowsBetween(Window.unboundedPreceding, 0)))
 
+def _seams(ev: DataFrame, linked, chunk_seconds: int, longest: int | None) -> DataFrame:
+    """Chunks whose first event, or whose next chunk's first event, matches on arrival: tx_id, chunk, enters, carry, leaves.
 
-class _ChunkedScan(_KeyScan):
-    """The same scans over (tx_id, chunk of event time), for tx_ids too big for one task."""
-
-    def __init__(self, chunk_seconds):
-        self.chunk = floor_div(F.col("t"), chunk_seconds)
-
-    def neighbor(self, ev, cols, direction):
-        return neighbor(ev, ["tx_id"], self.ORDER, self.chunk, cols, direction)
-
-    def running(self, ev, value, out, how="sum"):
-        return running_sum(ev, ["tx_id"], self.chunk, self.ORDER, value, out, how)
+    Whether it does follows from how the chunk before began: it is fixed, or the same, or the opposite. So the last fixed
+    answer and the number of turns since then give it, over one row for each chunk that ends or begins near another.
+    """
+    edges = ev.groupBy("tx_id", "chunk").agg(
+        F.min_by(F.struct("side", "t"), "i").alias("first"),
+        F.max_by(F.struct("side", "t", "s", "m", "order_id", "pay_channel", "open", "hit"), "i").alias("last"))
+    if longest is not None:
+        begin = F.col("chunk") * chunk_seconds
+        edges = edges.where((F.col("first.t") <= begin + longest) | (F.col("last.t") >= begin + chunk_seconds - longest))
+    by_time = Window.partitionBy("tx_id").orderBy("chunk")
+    edges = edges.withColumn("carry", F.lag("last").over(by_time))
+    waits = (F.col("carry.m") > 1) | ~F.col("carry.hit")
+    depends = linked(F.col("carry"), F.col("first")) & F.col("carry.open") & (F.col("carry.m") == 1)
+    edges = edges.select("*", F.when(~depends, linked(F.col("carry"), F.col("first")) & waits).alias("fixed"),
+                         F.sum(F.when(depends & waits, 1).otherwise(0)).over(by_time).alias("turns"))
+    known = F.last(F.when(F.col("fixed").isNotNull(), F.struct("fixed", "turns")), ignorenulls=True).over(by_time)
+    edges = edges.withColumn("known", known).withColumn(
+        "enters", _xor(F.col("known.fixed"), (F.col("turns") - F.col("known.turns")) % 2 == 1))
+    edges = edges.withColumn("leaves", F.lead("enters", 1, False).over(by_time))
+    return edges.where("enters or leaves").select("tx_id", "chunk", "enters", "carry", "leaves")
 
 
 def reconcile(pays: DataFrame, receipts: DataFrame, pay_wait="5 seconds", receipt_wait="3 seconds",
-              chunk_seconds: int = CHUNK_SECONDS, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+              chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
     """Match payments and receipts one-to-one per tx_id; every input appears in exactly one output row.
 
     Events of a tx_id are scanned by time, payments first at equal time, then seq. A waiting payment
@@ -103,53 +99,51 @@ def reconcile(pays: DataFrame, receipts: DataFrame, pay_wait="5 seconds", receip
     copy follows the rule above, the middle copies are always displaced, and the last copy waits, so
     it restarts the alternation for the next event.
 
-    Ordinary tx_ids are scanned in one window partition each. A tx_id with more than ``hot_rows`` events
-    is scanned in two levels over (tx_id, chunk of event time) instead, so it is spread over its chunks.
+    Each tx_id is scanned in chunks of time, so a busy one is spread over tasks. Only the alternation that is open at
+    a chunk's start depends on earlier chunks; ``_seams`` finds the few chunks where that changes anything.
 
     Columns: tx_id, order_id, pay_time, pay_seq, receipt_time, receipt_seq, pay_channel, status
     ('matched', 'unmatched_pay' or 'unmatched_receipt').
     """
-    ordinary, hot = split_hot_keys(_events(pays, receipts), ["tx_id"], hot_rows)
-    out = _reconcile_events(ordinary, pay_wait, receipt_wait, _KeyScan())
-    if hot is not None:
-        out = out.unionByName(_reconcile_events(hot, pay_wait, receipt_wait, _ChunkedScan(chunk_seconds)))
-    return out
-
-
-def _reconcile_events(ev: DataFrame, pay_wait, receipt_wait, scan: _KeyScan) -> DataFrame:
-    pw = None if pay_wait is None else duration_us(pay_wait) // 1_000_000
-    rw = None if receipt_wait is None else duration_us(receipt_wait) // 1_000_000
-    ev = scan.neighbor(ev, ["side", "t", "s", "m", "order_id", "pay_channel"], "prev")
-    alive = F.lit(True)
-    if pw is not None or rw is not None:
-        wait = F.when(F.col("prev_side") == 0, F.lit(pw)).otherwise(F.lit(rw))
-        alive = wait.isNull() | (F.col("t") - F.col("prev_t") <= wait)
-    linked = F.coalesce((F.col("prev_side") != F.col("side")) & alive, F.lit(False))
-    ev = scan.running(ev.withColumn("_one", F.lit(1).cast("long")), "_one", "_i")
-    restart = F.greatest(F.when(~linked, F.col("_i")), F.when(F.col("prev_m") > 1, F.col("_i") - 1))
-    ev = scan.running(ev.withColumn("_restart", restart), "_restart", "_start", how="max")
-    ev = ev.withColumn("_hit", F.pmod(F.col("_i") - F.col("_start"), F.lit(2)) == 1)
-    ev = scan.neighbor(ev, ["_hit"], "next")
-
-    pay_first = F.col("side") == 1  # the receipt arrives second, so the payment is the predecessor
-    pair = ev.where("_hit").select(
-        "tx_id",
-        F.when(pay_first, F.col("prev_order_id")).otherwise(F.col("order_id")).alias("order_id"),
-        F.timestamp_seconds(F.when(pay_first, F.col("prev_t")).otherwise(F.col("t"))).alias("pay_time"),
-        F.when(pay_first, F.col("prev_s")).otherwise(F.col("s")).alias("pay_seq"),
-        F.timestamp_seconds(F.when(pay_first, F.col("t")).otherwise(F.col("prev_t"))).alias("receipt_time"),
-        F.when(pay_first, F.col("s")).otherwise(F.col("prev_s")).alias("receipt_seq"),
-        F.when(pay_first, F.col("pay_channel")).otherwise(F.col("prev_pay_channel")).alias("pay_channel"),
-        F.lit("matched").alias("status"))
-    hit, taken = F.col("_hit"), F.coalesce(F.col("next__hit"), F.lit(False))
-    left_over = F.when(F.col("m") == 1, _flag(~hit & ~taken)).otherwise(
-        _flag(~hit) + (F.col("m") - 2) + _flag(~taken)).cast("int")
-    is_pay = F.col("side") == 0
-    alone = ev.where(left_over > 0).select(
-        "tx_id", F.when(is_pay, F.col("order_id")).alias("order_id"),
-        F.when(is_pay, F.timestamp_seconds("t")).alias("pay_time"), F.when(is_pay, F.col("s")).alias("pay_seq"),
-        F.when(~is_pay, F.timestamp_seconds("t")).alias("receipt_time"), F.when(~is_pay, F.col("s")).alias("receipt_seq"),
-        F.when(~is_pay, F.col("pay_channel")).alias("pay_channel"),
-        F.when(is_pay, F.lit("unmatched_pay")).otherwise(F.lit("unmatched_receipt")).alias("status"),
-        F.explode(F.array_repeat(F.lit(0), left_over)).alias("_copy")).drop("_copy")
-    return pair.unionByName(alone)
+    waits = [None if wait is None else duration_us(wait) // 1_000_000 for wait in (pay_wait, receipt_wait)]
+    longest = None if None in waits else max(waits)
+    chunk_seconds = max(chunk_seconds, *(wait + 1 for wait in waits if wait is not None), 1)
+
+    def linked(before, event):
+        wait = F.when(before["side"] == 0, F.lit(waits[0])).otherwise(F.lit(waits[1])).cast("long")
+        alive = wait.isNull() | (event["t"] - before["t"] <= wait)
+        return F.coalesce((before["side"] != event["side"]) & alive, F.lit(False))
+
+    order = Window.partitionBy("tx_id", "chunk").orderBy("t", "side", "s")
+    event = F.struct("side", "t", "s", "m", "order_id", "pay_channel")
+    ev = _events(pays, receipts, chunk_seconds).select("*", F.lag(event).over(order).alias("prev"), F.row_number().over(order).alias("i"))
+    # The first event of a chunk starts no run of its own yet: it may go on with one of the chunk before.
+    restart = F.greatest(F.when((F.col("i") > 1) & ~linked(F.col("prev"), event), F.col("i")),
+                         F.when(F.col("prev.m") > 1, F.col("i") - 1))
+    ev = ev.withColumn("start", F.max(restart).over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    ev = ev.withColumns({"open": F.col("start").isNull(), "hit": (F.col("i") - F.coalesce("start", F.lit(1))) % 2 == 1})
+    after = F.lead(F.struct("open", "hit")).over(order)
+    seams = _seams(ev, linked, chunk_seconds, longest)
+    ev = ev.withColumn("after", after).join(seams, ["tx_id", "chunk"], "left")
+
+    enters = F.coalesce("enters", F.lit(False))
+    hit = _xor(F.col("hit"), F.col("open") & enters)
+    taken = F.when(F.col("after").isNull(), F.coalesce("leaves", F.lit(False))).otherwise(
+        _xor(F.col("after.hit"), F.col("after.open") & enters))
+    prev = F.coalesce("prev", F.struct(*[F.col(f"carry.{c}") for c in ("side", "t", "s", "m", "order_id", "pay_channel")]))
+    ev = ev.select("tx_id", event.alias("own"), prev.alias("prev"), hit.alias("hit"), taken.alias("taken"))
+
+    def row(pay, receipt, status):
+        return F.struct(
+            pay["order_id"].alias("order_id"), F.timestamp_seconds(pay["t"]).alias("pay_time"), pay["s"].alias("pay_seq"),
+            F.timestamp_seconds(receipt["t"]).alias("receipt_time"), receipt["s"].alias("receipt_seq"),
+            receipt["pay_channel"].alias("pay_channel"), F.lit(status).alias("status"))
+
+    own, before = F.col("own"), F.col("prev")
+    is_pay, m = own["side"] == 0, own["m"]
+    nothing = F.when(F.lit(False), own)
+    pair = F.when(is_pay, row(own, before, "matched")).otherwise(row(before, own, "matched"))
+    alone = F.when(is_pay, row(own, nothing, "unmatched_pay")).otherwise(row(nothing, own, "unmatched_receipt"))
+    missed, kept = F.when(F.col("hit"), 0).otherwise(1), F.when(F.col("taken"), 0).otherwise(1)
+    left_over = F.when(m == 1, missed * kept).otherwise(missed + m - 2 + kept).cast("int")
+    return ev.select("tx_id", F.inline(F.concat(F.array_repeat(pair, 1 - missed), F.array_repeat(alone, left_over))))

@@ -53,6 +53,28 @@ def running_sum(df: DataFrame, by: Sequence[str], chunk: Column, order: Sequence
             .drop("_rs_chunk", "_rs_offset", "_rs_inside", "_rs_total"))
 
 
+def states_before(chunks: DataFrame, by: Sequence[str], fan: int = 1024, levels: int = 1) -> DataFrame:
+    """The state in which each chunk of a key begins: ``by``, at and state. A key begins in state 0.
+
+    chunks: ``by``, at (the chunk's position) and moves, an array with the state after the chunk for each state before it.
+    Moves of ``fan`` neighbouring positions are chained into one, ``levels`` times over, so no array holds a whole key
+    unless it has more than ``fan`` chunks at the top.
+    """
+    by = list(by)
+    block = floor_div(F.col("at"), fan) if levels else F.lit(0).cast("long")
+    groups = chunks.groupBy(*by, block.alias("_block")).agg(F.array_sort(F.collect_list(F.struct("at", "moves"))).alias("_parts"))
+    if levels:
+        chained = F.expr("transform(sequence(0, size(_parts[0].moves) - 1), s -> aggregate(_parts, s, (x, part) -> part.moves[x]))")
+        first = states_before(groups.select(*by, F.col("_block").alias("at"), chained.alias("moves")), by, fan, levels - 1)
+        groups = join_on_keys(groups, first.withColumnsRenamed({"at": "_block", "state": "_first"}), [*by, "_block"])
+    else:
+        groups = groups.withColumn("_first", F.lit(0))
+    begun = """aggregate(_parts, struct(_first as state, cast(array() as array<struct<at: bigint, state: int>>) as begun),
+        (x, part) -> struct(part.moves[x.state] as state, array_append(x.begun, struct(part.at as at, x.state as state)) as begun),
+        x -> x.begun)"""
+    return groups.select(*by, F.expr(f"inline({begun})"))
+
+
 def prior_high_water(df: DataFrame, time_us: str, seq: str, out: str, bucket: int = 1 << 20) -> DataFrame:
     """Add ``out`` = the highest ``time_us`` among rows with a strictly lower ``seq`` (null for the first).
 

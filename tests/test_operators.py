@@ -166,6 +166,26 @@ def test_bursts_match_event_by_event_scan(spark):
     assert got == brute_bursts([(t, k == "fail") for t, k in rows])
 
 
+@pytest.mark.parametrize("seed,span", [(1, 2), (2, 7), (3, 300)])
+def test_long_runs_of_failures(spark, seed, span):
+    """Runs over many chunks, with every chunk's bursts depending on the one before."""
+    rnd = random.Random(seed)
+    rows, t = [], 0
+    for _ in range(3000):
+        t += rnd.choice([0, 1, 1, 1, span, span, span + 1] if rnd.random() < 0.02 else [0, 1, 1, span])
+        rows.append((t, "fail" if rnd.random() < 0.999 else "success"))
+    got = fail_bursts(logins(spark, rows), f"{span} seconds").collect()
+    got = sorted((int(r["first_fail"].replace(tzinfo=timezone.utc).timestamp()) - T0,
+                  int(r["last_fail"].replace(tzinfo=timezone.utc).timestamp()) - T0, r["fails"]) for r in got)
+    assert got == brute_bursts([(t, k == "fail") for t, k in rows], span)
+
+
+def test_a_user_who_fails_every_second_for_a_week(spark):
+    fails = spark.range(7 * 86400).selectExpr("1L as user_id", "'ip' as ip", "'fail' as event_type", f"{T0} + id as epoch_s", "id as seq")
+    bursts = fail_bursts(fails).select((F.unix_seconds("first_fail") - T0).alias("t"), "fails")
+    assert bursts.agg(F.count("*"), F.expr("count_if(t % 3 = 0 and fails = 3)")).first() == (201600, 201600)
+
+
 def test_pairs_boundaries(spark):
     assert fail_pairs_by_arrival(logins(spark, [(0, "fail"), (2, "fail")])).count() == 0
     assert fail_pairs_by_event_time(logins(spark, [(0, "fail"), (2, "fail")])).count() == 0
@@ -267,15 +287,14 @@ def copies(spark, pays, receipts):
             p, r)
 
 
-@pytest.mark.parametrize("pw,rw", [(5, 3), (None, None)])
-@pytest.mark.parametrize("seed,hot_rows", [(11, 100_000), (12, 3)])
-def test_reconcile_matches_event_by_event_scan(spark, pw, rw, seed, hot_rows):
+@pytest.mark.parametrize("pw,rw", [(5, 3), (None, None), (None, 2)])
+@pytest.mark.parametrize("seed,chunk,until", [(11, 60, 60), (12, 7, 60), (13, 7, 300), (14, 1, 120)])
+def test_reconcile_matches_event_by_event_scan(spark, pw, rw, seed, chunk, until):
     rnd = random.Random(seed)
-    pays = [(i, "x" if i % 2 else "y", rnd.randint(0, 60)) for i in range(40)]
-    recs = [("x" if i % 2 else "y", rnd.randint(0, 60)) for i in range(40)]
+    pays = [(i, "x" if i % 2 else "y", rnd.randint(0, until)) for i in range(until)]
+    recs = [("x" if i % 2 else "y", rnd.randint(0, until)) for i in range(until)]
     p, r, prow, rrow = copies(spark, pays, recs)
-    # hot_rows=3 sends every tx_id through the chunked scan
-    got = reconcile(p, r, pw and f"{pw} seconds", rw and f"{rw} seconds", chunk_seconds=7, hot_rows=hot_rows).collect()
+    got = reconcile(p, r, pw and f"{pw} seconds", rw and f"{rw} seconds", chunk_seconds=chunk).collect()
     keyed = []
     for row in got:
         pk = ("p", row["pay_seq"]) if row["pay_seq"] is not None else None
