@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +30,41 @@ def top_n(counts: DataFrame, n: int, by: str | Sequence[str], order: Sequence[Co
     return ranked.where(F.col(rank_col) <= n)
 
 
+def ranking_revisions(first: DataFrame, changes: DataFrame, n: int) -> DataFrame:
+    """Every ranking of a window: the first one, and a new one after each change that alters it.
+
+    first: the top ``n`` at first, as window_end, rank, key and views. changes: window_end, seq, key and its views after the
+    change; views only grow. Returns window_end, revision (0 is the first), seq (null for the first), rank, key and views;
+    equal views rank by key.
+
+    As views only grow, a key outside the top can only enter it by its own change. So ``n`` keys are all that is kept while
+    the changes of a window pass by in order.
+    """
+    spark_type = dict(first.dtypes)["key"]
+    start = F.lit(None).cast("long").alias("seq")
+    begun = first.join(changes.select("window_end").distinct(), "window_end", "left_semi").select("window_end", start, "key", "views")
+    ordered = (begun.unionByName(changes.select("window_end", "seq", "key", "views")).repartition("window_end")
+               .sortWithinPartitions("window_end", F.asc_nulls_first("seq")))
+
+    def follow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        window, revision, top = None, 0, {}
+        for batch in batches:
+            out = []
+            for end, seq, key, views in zip(batch["window_end"], batch["seq"], batch["key"], batch["views"], strict=True):
+                if end != window:
+                    window, revision, top = end, 0, {}
+                top[key] = views
+                ranked = sorted(top.items(), key=lambda entry: (-entry[1], entry[0].encode() if isinstance(entry[0], str) else entry[0]))[:n]
+                top = dict(ranked)
+                if not pd.isna(seq) and key in top:
+                    revision += 1
+                    out += [(end, revision, seq, i + 1, *entry) for i, entry in enumerate(ranked)]
+            yield pd.DataFrame(out, columns=["window_end", "revision", "seq", "rank", "key", "views"])
+
+    later = ordered.mapInPandas(follow, f"window_end timestamp, revision int, seq long, rank int, key {spark_type}, views long")
+    return first.select("window_end", F.lit(0).alias("revision"), start, "rank", "key", "views").unionByName(later)
+
+
 def leaderboard_report(ranked: DataFrame, key: str, count: str, label: str, window_end: str = "window_end",
                        rank_col: str = "rank") -> DataFrame:
     """One text block per window end: a header with the end time, one ``NO<rank>:`` line per entry, a rule.

@@ -6,12 +6,13 @@ request's watermark is the highest time among accepted requests that arrived bef
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventlens.functions.time import duration_us, ts_micros
 from eventlens.operators.lateness import first_open_window, late_for_all_windows, with_arrival_watermark
-from eventlens.operators.ranking import PAGE_LABEL, leaderboard_report, top_n
-from eventlens.operators.windows import sliding_counts
+from eventlens.operators.ranking import PAGE_LABEL, leaderboard_report, ranking_revisions, top_n
+from eventlens.operators.windows import sliding_counts, window_range
 from eventlens.sources.access_log import parse_access_log
 from eventlens.sources.tables import read_table
 
@@ -70,6 +71,33 @@ def hot_pages_revised(spark: SparkSession, base_dir: str) -> DataFrame:
     return _ranked(url_view_counts_with_lateness(spark, base_dir))
 
 
+def revisions_of(reqs: DataFrame) -> DataFrame:
+    """Each ranking that a window ever had, from its close on, over accepted requests in arrival order.
+
+    A request that arrives after a window's close and within the allowed lateness changes the window's counts, and where
+    that alters the top 3, there is a new ranking. Windows that nothing closed before the log's end count as closed there.
+    Columns: window_end, revision, seq (the late request), rank, url, views.
+    """
+    marked = _gets(with_arrival_watermark(reqs, "ts"))
+    closed, final = (first_open_window(F.col("_prior_max_us"), PAGE_SLIDE, allowance) for allowance in (REVISED_DELAY, REVISED_ALLOWANCE))
+    on_time = sliding_counts(marked, "ts", PAGE_WINDOW, PAGE_SLIDE, keys=["url"], count_col="views", first_window=closed)
+    lo, hi = window_range(ts_micros("ts"), duration_us(PAGE_WINDOW), duration_us(PAGE_SLIDE))
+    late = marked.select("seq", "url", F.greatest(lo, final).alias("_lo"), F.least(hi, closed - 1).alias("_hi")).where(
+        F.col("_prior_max_us").isNotNull() & (F.col("_lo") <= F.col("_hi")))
+    late = late.select("seq", "url", F.explode(F.sequence("_lo", "_hi")).alias("_w"))
+    late = late.select("seq", "url", F.timestamp_micros(F.col("_w") * duration_us(PAGE_SLIDE)).alias("window_end"))
+    so_far = F.count(F.lit(1)).over(Window.partitionBy("window_end", "url").orderBy("seq"))
+    changes = late.withColumn("_more", so_far).join(on_time, ["window_end", "url"], "left")
+    changes = changes.select("window_end", "seq", F.col("url").alias("key"), (F.coalesce("views", F.lit(0)) + F.col("_more")).alias("views"))
+    first = _ranked(on_time).withColumnRenamed("url", "key")
+    return ranking_revisions(first, changes, HOT_PAGES_N).withColumnRenamed("key", "url")
+
+
+def hot_pages_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every ranking of the revised leaderboard, with the late request that caused it."""
+    return revisions_of(requests(spark, base_dir))
+
+
 def hot_pages_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """The revised URL ranking as one printable leaderboard per window end."""
     return leaderboard_report(hot_pages_revised(spark, base_dir), "url", "views", PAGE_LABEL)

@@ -23,6 +23,7 @@ from eventlens.operators.orders import match_create_to_pay, STATUS_MESSAGES
 from eventlens.operators.payments import interval_join, payments_of, receipts_of, reconcile
 from eventlens.operators.ranking import top_n
 from eventlens.operators.windows import sliding_counts, window_range
+from eventlens.plans.traffic import revisions_of
 from eventlens.sources.access_log import parse_access_log
 from eventlens.sources.tables import SCHEMAS
 from eventlens.streaming.runner import run_batches, source, tagged_union, with_prior_max
@@ -257,7 +258,8 @@ class AccessLogStream(StreamJob):
         return self._rank(self.final_counts())
 
     def revision_history(self) -> DataFrame:
-        return self.revisions.read().withColumnRenamed("batch", "published_batch")
+        """Every ranking after every late request that altered one, however the log was cut into batches."""
+        return revisions_of(self.requests.read().drop("batch"))
 
 
 ORDER_STATE = T.StructType([T.StructField("order_id", T.LongType()), T.StructField("_c", T.LongType()),
