@@ -28,15 +28,17 @@ def receipts_of(receipts: DataFrame) -> DataFrame:
 def interval_join(pays: DataFrame, receipts: DataFrame, lower="-15 seconds", upper="5 seconds") -> DataFrame:
     """Every (payment, receipt) pair of one tx_id with pay + lower <= receipt <= pay + upper, bounds inclusive.
 
-    An equi-join on tx_id with the time range as a residual condition: Spark shuffles both sides by
-    tx_id once and never forms pairs across ids.
+    A receipt lies in one stretch of time and a payment reaches into at most two, so both sides meet by tx_id and
+    stretch. A tx_id with many rows is spread over its stretches, and few rows meet that aren't in the result.
     """
     lo, hi = duration_us(lower) // 1_000_000, duration_us(upper) // 1_000_000
-    p, r = pays.alias("p"), receipts.alias("r")
-    cond = ((F.col("p.tx_id") == F.col("r.tx_id"))
-            & (F.col("r.receipt_s") >= F.col("p.pay_s") + lo) & (F.col("r.receipt_s") <= F.col("p.pay_s") + hi))
-    return p.join(r, cond, "inner").select(
-        F.col("p.tx_id").alias("tx_id"), "order_id", F.timestamp_seconds("pay_s").alias("pay_time"), "pay_seq",
+    length = max(4 * (hi - lo), 1)
+    reached = F.array_distinct(F.array(*[floor_div(F.col("pay_s") + edge, length) for edge in (lo, hi)]))
+    p = pays.withColumn("stretch", F.explode(reached))
+    r = receipts.withColumn("stretch", floor_div(F.col("receipt_s"), length))
+    within = (F.col("receipt_s") - F.col("pay_s")).between(lo, hi)
+    return p.join(r, ["tx_id", "stretch"]).where(within).select(
+        "tx_id", "order_id", F.timestamp_seconds("pay_s").alias("pay_time"), "pay_seq",
         F.timestamp_seconds("receipt_s").alias("receipt_time"), "receipt_seq", "pay_channel")
 
 

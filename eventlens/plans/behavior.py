@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.functions.time import duration_us, floor_div, seconds_to_ts, ts_micros
+from eventlens.functions.time import duration_us, floor_div, local_day, seconds_to_ts, ts_micros
 from eventlens.operators.filters import keep_events
 from eventlens.operators.ranking import ITEM_LABEL, leaderboard_report, top_n
 from eventlens.operators.visitors import (approx_unique_visitors, bitmap_unique_visitors, running_bitmap_visitors,
@@ -17,6 +17,7 @@ from eventlens.operators.windows import sliding_counts, tumbling_counts
 from eventlens.sources.tables import read_table
 
 HOT_ITEMS_N = 5
+RELATED_ITEMS_N = 5
 ITEM_WINDOW, ITEM_SLIDE = "1 hour", "5 minutes"
 HOUR = "1 hour"
 
@@ -66,6 +67,32 @@ def hot_items_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
     return ranked.select("window_end", "category_id", "rank", "item_id", "views")
 
 
+def related_items_of(behavior: DataFrame, n: int = RELATED_ITEMS_N, block: int = 256) -> DataFrame:
+    """For each item, the ``n`` items most often viewed in the same visit, a visit being one shopper's local day.
+
+    Items of a visit are dealt into blocks of about ``block``, and every two blocks meet on their own. So a shopper who views
+    very many items is spread over tasks, as a number of pairs that no visit can exceed. Pairs are counted before they are
+    sent, once for both of their items. Columns: item_id, rank, related_item_id, visits.
+    """
+    visit = ["user_id", "_day"]
+    seen = views(behavior).where("item_id IS NOT NULL").select("user_id", local_day(F.col("epoch_s")).alias("_day"), "item_id").distinct()
+    sizes = seen.groupBy(*visit).agg(F.ceil(F.count(F.lit(1)) / block).cast("long").alias("_blocks"), F.count(F.lit(1)).alias("_n"))
+    dealt = seen.join(sizes.where("_n > 1"), visit).withColumn("_own", F.pmod(F.xxhash64("item_id"), "_blocks"))
+    others = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1))
+    left = dealt.select(*visit, F.col("_own").alias("_row"), others.alias("_column"), "item_id")
+    right = dealt.select(*visit, others.alias("_row"), F.col("_own").alias("_column"), F.col("item_id").alias("related_item_id"))
+    pairs = left.join(right, [*visit, "_row", "_column"]).where("item_id < related_item_id")
+    counted = pairs.groupBy("item_id", "related_item_id").agg(F.count(F.lit(1)).alias("visits"))
+    both = counted.select("visits", F.inline(F.array(
+        F.struct("item_id", "related_item_id"), F.struct(F.col("related_item_id").alias("item_id"), F.col("item_id").alias("related_item_id")))))
+    return top_n(both, n, "item_id", [F.desc("visits"), F.asc("related_item_id")]).select("item_id", "rank", "related_item_id", "visits")
+
+
+def related_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 5 items most often viewed together with each item: an 'also viewed' list."""
+    return related_items_of(read_table(spark, base_dir, "user_behavior"))
+
+
 def hourly_page_views(spark: SparkSession, base_dir: str) -> DataFrame:
     """Views per tumbling hour over all shoppers and items."""
     return tumbling_counts(views(read_table(spark, base_dir, "user_behavior")), "ts", HOUR, count_col="views")
@@ -172,3 +199,12 @@ SELECT make_timestamp(w * 3600 * 1000000) AS window_end, seq, make_timestamp(epo
                                                RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS visitors
 FROM m
 """
+
+RELATED_ITEMS_SQL = """
+WITH v AS (SELECT DISTINCT user_id, (epoch_s + 28800) // 86400 AS day, item_id FROM user_behavior
+           WHERE behavior = 'pv' AND item_id IS NOT NULL),
+p AS (SELECT a.item_id, b.item_id AS related_item_id, count(*) AS visits FROM v a JOIN v b
+      ON a.user_id = b.user_id AND a.day = b.day AND a.item_id <> b.item_id GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY visits DESC, related_item_id) AS rank FROM p)
+SELECT item_id, CAST(rank AS INTEGER) AS rank, related_item_id, visits FROM r WHERE rank <= 5
+"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,22 +28,27 @@ LINE_LAYOUTS: dict[str, list[tuple[str, str]]] = {
 
 
 def read_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
-    """Text files as one row per line (column ``value``), as a table or a stream of new files."""
+    """Text files as one row per line (column ``value``), as a table or a stream of new files.
+
+    Only a line feed ends a line; a carriage return before it belongs to the line.
+    """
     reader = spark.readStream if streaming else spark.read
-    return reader.text(path)
+    return reader.option("lineSep", "\n").text(path)
 
 
 def read_numbered_lines(spark: SparkSession, path: str, start: int = 0) -> DataFrame:
-    """Text files as rows (seq, line): each line with its position, counting from ``start`` in file order.
+    """Text files as rows (seq, line): each line with its position, counting from ``start`` in order of file names.
 
-    Spark's DataFrame reader has no line position, so the lines are numbered with ``zipWithIndex`` over
-    the scan's partitions. That costs one extra pass to count each partition, and the numbering is
-    stable for the same files.
+    Spark reads a file in blocks, and numbers lines upwards within each. One pass counts the lines of each block; the
+    positions at which blocks begin then follow from a table with one row per block.
     """
-    lines = spark.read.text(path)
-    numbered = lines.rdd.zipWithIndex().map(lambda pair: (pair[1] + start, pair[0][0]))
-    return spark.createDataFrame(numbered, T.StructType([T.StructField("seq", T.LongType(), False),
-                                                          T.StructField("line", T.StringType(), True)]))
+    lines = read_lines(spark, path).select(
+        F.col("value").alias("line"), F.struct("_metadata.file_path", "_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("id"))
+    blocks = lines.groupBy("block").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n"))
+    before = F.sum("n").over(Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1))
+    begins = blocks.select("block", (F.coalesce(before, F.lit(0)) + start - F.col("first")).alias("shift"))
+    return lines.join(begins, "block").select((F.col("id") + F.col("shift")).alias("seq"), "line")
 
 
 def parse_lines(lines: DataFrame, layout: Sequence[tuple[str, str]] | str, sep: str = ",", line: str = "line",

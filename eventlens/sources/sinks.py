@@ -6,6 +6,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from eventlens.session import fresh_work_dir
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: Sequence[str] = (),
@@ -35,12 +38,14 @@ def route_outputs(df: DataFrame, outputs: Mapping[str, str], by: str = "status",
                   default: str | None = None) -> dict[str, str]:
     """Write each value of ``by`` to its own table: ``outputs`` maps a value to a path.
 
-    Rows whose value is null or not in ``outputs`` go to ``default`` when given. Each output is a filter of the
-    same plan, so Spark prunes what each write does not need.
+    Rows whose value is null or not in ``outputs`` go to ``default`` when given. The rows are computed once: they
+    are first written to the shared work folder, in a part for each value, and each output then reads its own.
     """
-    written = {}
-    for value, path in outputs.items():
-        written[value] = write_table(df.where(F.col(by) == F.lit(value)), path, mode)
-    if default:
-        written["*"] = write_table(df.where(~F.coalesce(F.col(by).isin(list(outputs)), F.lit(False))), default, mode)
-    return written
+    route = F.coalesce(*[F.when(F.col(by) == F.lit(value), i) for i, value in enumerate(outputs)], F.lit(len(outputs)))
+    staged, spark = f"{fresh_work_dir(df.sparkSession, 'routed')}/table", df.sparkSession
+    df.withColumn("_route", route).write.partitionBy("_route").parquet(staged)
+    routed = spark.read.schema(T.StructType([*df.schema.fields, T.StructField("_route", T.IntegerType())])).parquet(staged)
+    paths = dict(outputs) | ({"*": default} if default else {})
+    for i, path in enumerate(paths.values()):
+        write_table(routed.where(F.col("_route") == i).drop("_route"), path, mode)
+    return paths

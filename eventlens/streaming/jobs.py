@@ -150,33 +150,29 @@ class HotItemsStream(WindowCountsStream):
 class UniqueVisitorsStore(StreamJob):
     """The bitmap visitor count per hour, upserted into a keyed store after every micro-batch.
 
-    Each batch adds its (hour, bucket) bitmaps of viewer offsets; the hours it touched are recounted
-    from the OR of their bitmaps and written as a new version of those keys.
+    Spark's own state holds the offsets seen in each hour and the hours' counts. So a batch only costs its own views, and
+    gives the new count of the hours that it changed. Late views count for ever, so hours are never dropped from the state;
+    for many shoppers, keep it on disk by Spark's RocksDB state store.
     """
 
     def __init__(self, spark, work_dir, folder, bits=29, files_per_batch=1):
         super().__init__(spark, work_dir)
         self.folder, self.bits, self.files = folder, bits, files_per_batch
-        self.bitmaps = self.table("bitmaps", T.StructType([
-            T.StructField("_w", T.LongType()), T.StructField("_bucket", T.LongType()), T.StructField("_bm", T.BinaryType())]))
         self.store = self.table("store", T.StructType([
             T.StructField("window_end", T.TimestampType()), T.StructField("visitors", T.LongType())]))
 
     def stream(self):
-        return source(self.spark, self.folder, "user_behavior", self.files)
+        hour = duration_us("1 hour") // 1_000_000
+        seen = source(self.spark, self.folder, "user_behavior", self.files).where(F.col("behavior") == "pv").select(
+            F.timestamp_seconds((floor_div(F.col("epoch_s"), hour) + 1) * hour).alias("window_end"),
+            bitmap_offset(F.col("user_id"), self.bits).alias("_offset")).dropDuplicates()
+        return seen.groupBy("window_end").agg(F.count(F.lit(1)).alias("visitors"))
+
+    def run(self, available_now: bool = True):
+        return run_batches(self.stream(), self.handle, f"{self.work}/checkpoint", available_now, output_mode="update")
 
     def handle(self, batch, batch_id):
-        hour = duration_us("1 hour")
-        views = batch.where(F.col("behavior") == "pv").select(
-            (floor_div(F.col("epoch_s") * 1_000_000, hour) + 1).alias("_w"), bitmap_offset(F.col("user_id"), self.bits).alias("_off"))
-        bms = views.groupBy("_w", F.bitmap_bucket_number("_off").alias("_bucket")).agg(
-            F.bitmap_construct_agg(F.bitmap_bit_position("_off")).alias("_bm"))
-        self.bitmaps.write(bms, batch_id)
-        touched = views.select("_w").distinct()
-        merged = (self.bitmaps.read(batch_id).join(touched, "_w", "left_semi")
-                  .groupBy("_w", "_bucket").agg(F.bitmap_count(F.bitmap_or_agg("_bm")).alias("_n"))
-                  .groupBy("_w").agg(F.sum("_n").alias("visitors")))
-        self.store.write(merged.select(F.timestamp_micros(F.col("_w") * hour).alias("window_end"), "visitors"), batch_id)
+        self.store.write(batch, batch_id)
 
     def result(self) -> DataFrame:
         return self.store.latest(["window_end"]).drop("batch")

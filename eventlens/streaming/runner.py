@@ -12,13 +12,13 @@ from eventlens.sources.tables import read_stream_table
 
 
 def run_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
-                available_now: bool = True, processing_time: str | None = None):
+                available_now: bool = True, processing_time: str | None = None, output_mode: str = "append"):
     """Start ``stream.writeStream.foreachBatch(handler)`` with a checkpoint.
 
     With ``available_now`` the call returns once every file present at start has been processed, in
     micro-batches; otherwise the running query is returned.
     """
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(handler).outputMode(output_mode).option("checkpointLocation", checkpoint)
     if available_now:
         query = writer.trigger(availableNow=True).start()
         query.awaitTermination()

@@ -104,3 +104,18 @@ def test_receipt_pairs_stream_receipt_first(spark, tmp_path):
     want = interval_join(payments_of(spark.createDataFrame(pays[0] + pays[1], SCHEMAS["order_events"])),
                          receipts_of(spark.createDataFrame(recs[0] + recs[1], SCHEMAS["receipts"])))
     assert want.count() == 1 and _same(job.result(), want)
+
+
+def test_visitor_store_keeps_its_state_over_a_restart(spark, tmp_path):
+    from eventlens.operators.visitors import bitmap_unique_visitors
+    folder, work = str(tmp_path / "landing"), str(tmp_path / "work")
+    # made-up views: shoppers return in later batches, also to an hour long past
+    rows = [(i % 7 + i // 20, 10, 1, "pv" if i % 5 else "cart", T0 + (i * 997) % 9000, i) for i in range(60)]
+    land(spark, folder, "user_behavior", [rows[:20], rows[20:40]])
+    jobs.UniqueVisitorsStore(spark, work, folder).run()
+    land(spark, folder, "user_behavior", [rows[40:], rows[:5]])
+    job = jobs.UniqueVisitorsStore(spark, work, folder)
+    job.run()
+    views = spark.createDataFrame(rows, SCHEMAS["user_behavior"]).where("behavior = 'pv'").withColumn("ts", F.timestamp_seconds("epoch_s"))
+    assert _same(job.result(), bitmap_unique_visitors(views, "ts", "user_id"))
+    assert job.store.read().where("batch = 3").isEmpty()  # views that were all seen before change nothing
