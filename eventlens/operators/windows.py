@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.time import duration_us, floor_div, ts_micros
+from eventlens.operators.ranking import top_n
 from eventlens.operators.scan import join_on_keys
 
 EXPAND_LIMIT = 24
@@ -53,20 +54,44 @@ def sliding_counts(df: DataFrame, ts: str, size, slide, keys: Sequence[str] = ()
         lo = F.greatest(lo, first_window)
     keys = list(keys)
     overlap = -(-size_us // slide_us)
-    staged = df.select(*keys, lo.alias("_lo"), hi.alias("_hi"))
-    if first_window is not None:
-        staged = staged.where(F.col("_lo") <= F.col("_hi"))
+    staged = df.select(*keys, lo.alias("_lo"), hi.alias("_hi")).where(F.col("_lo") <= F.col("_hi"))
     if overlap <= EXPAND_LIMIT:
         ranges = staged.groupBy(*keys, "_lo", "_hi").agg(F.count(F.lit(1)).alias("_n"))
         counted = (ranges.select(*keys, F.explode(F.sequence("_lo", "_hi")).alias("_w"), "_n")
                    .groupBy(*keys, "_w").agg(F.sum("_n").alias(count_col)))
     else:
-        counted = _delta_counts(staged, keys, count_col, max(CHUNK_WINDOWS, 2 * overlap + 2))
+        counted = _stretches(staged, keys, count_col, max(CHUNK_WINDOWS, 2 * overlap + 2)).select(
+            *keys, F.explode(F.sequence("_w", F.col("_next") - 1)).alias("_w"), count_col)
     return _with_bounds(counted, "_w", size_us, slide_us, with_start, keys, count_col)
 
 
-def _delta_counts(staged: DataFrame, keys: list[str], count_col: str, chunk_windows: int) -> DataFrame:
-    """Window counts from +1 at each row's first window and -1 after its last.
+def top_sliding_counts(df: DataFrame, ts: str, size, slide, key: str, n: int, count_col: str = "count",
+                       first_window: Column | None = None) -> DataFrame:
+    """The ``n`` keys with the most rows in each sliding window, equal counts by key: window_end, rank, key, count.
+
+    A key's count stays the same over a stretch of windows. Each stretch is cut into pieces whose length is a power of two
+    and divides their start. A window's top keys are then among the top of the few pieces that hold the window, so all
+    other pieces go before windows are written out, and the many keys seen only once cost no row for each window.
+    """
+    size_us, slide_us = duration_us(size), duration_us(slide)
+    lo, hi = window_range(ts_micros(ts), size_us, slide_us)
+    staged = df.select(key, (lo if first_window is None else F.greatest(lo, first_window)).alias("_lo"), hi.alias("_hi"))
+    chunk_windows = max(CHUNK_WINDOWS, 2 * -(-size_us // slide_us) + 2)
+    stretches = _stretches(staged.where(F.col("_lo") <= F.col("_hi")), [key], count_col, chunk_windows)
+    pieces = F.expr(f"""filter(flatten(transform(
+        transform(sequence(0, {chunk_windows.bit_length()}), k -> struct(k,
+            shiftright(_w + shiftleft(1L, k) - 1, k) as low, shiftright(_next, k) as high)),
+        x -> array(if(x.low < x.high and x.low & 1 = 1, struct(x.k as _size, x.low as _at), null),
+                   if(x.low < x.high and x.high & 1 = 1, struct(x.k as _size, x.high - 1 as _at), null)))), x -> x is not null)""")
+    order = [F.desc(count_col), F.asc(key)]
+    best = top_n(stretches.select(key, count_col, F.inline(pieces)), n, ["_size", "_at"], order)
+    first = F.expr("shiftleft(_at, _size)")
+    windows = best.select(key, count_col, F.explode(F.sequence(first, first + F.expr("shiftleft(1L, _size)") - 1)).alias("_w"))
+    return top_n(windows, n, "_w", order).select(F.timestamp_micros(F.col("_w") * slide_us).alias("window_end"), "rank", key, count_col)
+
+
+def _stretches(staged: DataFrame, keys: list[str], count_col: str, chunk_windows: int) -> DataFrame:
+    """Stretches of windows, from _w to before _next, with the same count, from +1 at each row's first window and -1 after its last.
 
     The window axis is cut into chunks longer than any row's range, so a chunk whose count is positive
     always holds a change point, and each (key, chunk) is scanned on its own after a prefix over the
@@ -93,9 +118,7 @@ def _delta_counts(staged: DataFrame, keys: list[str], count_col: str, chunk_wind
     heads = offsets.where((F.col("_off") > 0) & (F.col("_first") > F.col("_c") * chunk_windows)).select(
         *keys, (F.col("_c") * chunk_windows).alias("_w"), F.col("_off").alias("_level"), F.col("_first").alias("_next"))
     stretches = levels.unionByName(heads)
-    return (stretches.where(F.col("_level") > 0)
-            .select(*keys, F.explode(F.sequence("_w", F.col("_next") - 1)).alias("_w"),
-                    F.col("_level").alias(count_col)))
+    return stretches.where(F.col("_level") > 0).select(*keys, "_w", "_next", F.col("_level").alias(count_col))
 
 
 def _with_bounds(counted: DataFrame, w: str, size_us: int, slide_us: int, with_start: bool, keys, count_col):

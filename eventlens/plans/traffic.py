@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.time import duration_us, ts_micros
 from eventlens.operators.lateness import first_open_window, late_for_all_windows, with_arrival_watermark
-from eventlens.operators.ranking import PAGE_LABEL, leaderboard_report, ranking_revisions, top_n
-from eventlens.operators.windows import sliding_counts, window_range
+from eventlens.operators.ranking import PAGE_LABEL, leaderboard_report, ranking_revisions
+from eventlens.operators.windows import sliding_counts, top_sliding_counts, window_range
 from eventlens.sources.access_log import parse_access_log
 from eventlens.sources.tables import read_table
 
@@ -56,19 +56,20 @@ def url_view_counts_with_lateness(spark: SparkSession, base_dir: str) -> DataFra
     return counts_with_lateness_of(requests(spark, base_dir), REVISED_ALLOWANCE)
 
 
-def _ranked(counts: DataFrame) -> DataFrame:
-    return top_n(counts, HOT_PAGES_N, "window_end", [F.desc("views"), F.asc("url")]).select(
-        "window_end", "rank", "url", "views")
+def hot_pages_of(reqs: DataFrame, allowance) -> DataFrame:
+    """The top 3 URLs per window, each GET counting only in windows still open when it arrived."""
+    first = first_open_window(F.col("_prior_max_us"), PAGE_SLIDE, allowance)
+    return top_sliding_counts(_gets(with_arrival_watermark(reqs, "ts")), "ts", PAGE_WINDOW, PAGE_SLIDE, "url", HOT_PAGES_N, "views", first)
 
 
 def hot_pages_final(spark: SparkSession, base_dir: str) -> DataFrame:
     """Top 3 URLs per window with a 60 s out-of-order allowance and no revisions."""
-    return _ranked(counts_with_lateness_of(requests(spark, base_dir), FINAL_DELAY))
+    return hot_pages_of(requests(spark, base_dir), FINAL_DELAY)
 
 
 def hot_pages_revised(spark: SparkSession, base_dir: str) -> DataFrame:
     """Top 3 URLs per window after all revisions by requests up to 60 s past the window's close."""
-    return _ranked(url_view_counts_with_lateness(spark, base_dir))
+    return hot_pages_of(requests(spark, base_dir), REVISED_ALLOWANCE)
 
 
 def revisions_of(reqs: DataFrame) -> DataFrame:
@@ -89,7 +90,7 @@ def revisions_of(reqs: DataFrame) -> DataFrame:
     so_far = F.count(F.lit(1)).over(Window.partitionBy("window_end", "url").orderBy("seq"))
     changes = late.withColumn("_more", so_far).join(on_time, ["window_end", "url"], "left")
     changes = changes.select("window_end", "seq", F.col("url").alias("key"), (F.coalesce("views", F.lit(0)) + F.col("_more")).alias("views"))
-    first = _ranked(on_time).withColumnRenamed("url", "key")
+    first = hot_pages_of(reqs, REVISED_DELAY).withColumnRenamed("url", "key")
     return ranking_revisions(first, changes, HOT_PAGES_N).withColumnRenamed("key", "url")
 
 

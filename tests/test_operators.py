@@ -18,7 +18,7 @@ from eventlens.operators.ranking import top_n
 from eventlens.operators.scan import prior_high_water, running_sum
 from eventlens.operators.sequence import neighbor
 from eventlens.operators.visitors import bitmap_unique_visitors, unique_visitors
-from eventlens.operators.windows import sliding_counts, tumbling_counts
+from eventlens.operators.windows import sliding_counts, top_sliding_counts, tumbling_counts
 
 T0 = 1_748_822_400  # 2025-06-02 00:00:00 UTC
 
@@ -52,6 +52,17 @@ def test_sliding_counts_match_brute_force(spark, size, slide):
     assert got == brute_sliding(rows, size, slide)
 
 
+@pytest.mark.parametrize("size,slide,n", [(600, 5, 3), (86400, 5, 1), (7, 3, 2)])
+def test_top_sliding_counts_match_ranked_counts(spark, size, slide, n):
+    rnd = random.Random(size)
+    rows = [(rnd.choice("aaaabbbccdefghijklmnop"), T0 + rnd.randint(-1800, 1800)) for _ in range(200)]
+    df = events(spark, rows)
+    got = top_sliding_counts(df, "ts", size, slide, "k", n)
+    want = top_n(sliding_counts(df, "ts", size, slide, keys=["k"]), n, "window_end", [F.desc("count"), F.asc("k")])
+    want = want.select("window_end", "rank", "k", "count")
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
 def test_event_at_window_end_is_not_in_that_window(spark):
     df = events(spark, [("a", T0 + 3600)])
     ends = {r["window_end"] for r in tumbling_counts(df, "ts", "1 hour").collect()}
