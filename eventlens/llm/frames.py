@@ -55,3 +55,13 @@ def with_computed(frame: DataFrame, fields: str, compute: Compute, text: str = "
 def crc32_mod(column: str, n: int) -> Column:
     """crc32 of a column as text, modulo n: a stable fold of rows. Null counts as the empty text."""
     return F.crc32(F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")) % n
+
+
+def lowest_hashes(frame: DataFrame, column: str, rows: int, among: int) -> DataFrame:
+    """About the ``rows`` rows with the lowest hashes of a column, given that the frame has ``among`` rows.
+
+    Rows far above are left out where they are read, so no task sends more than its share. Equal values go together.
+    """
+    hashed = F.xxhash64(column)
+    near = frame if among <= 2 * rows else frame.where(hashed < -(2**63) + 2**64 * 2 * rows // among)
+    return near.orderBy(hashed).limit(rows)

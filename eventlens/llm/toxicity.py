@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm.frames import crc32_mod, read, with_computed
+from eventlens.llm.frames import crc32_mod, lowest_hashes, read, with_computed
 from eventlens.llm.words import LETTERS, find_words, hash_slices
 
 #: Terms are counted in this many slots.
@@ -109,18 +109,20 @@ class FactorizationMachine:
         return model
 
 
-def fit_toxicity(labelled: DataFrame, rows: int = FIT_ROWS) -> FactorizationMachine:
-    """Fit on at most ``rows`` rows of ``text`` and ``toxic``, chosen by a hash of the text. Rows with a null are left out.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> FactorizationMachine:
+    """Fit on the texts of at most ``rows`` labels, chosen by a hash of their doc_id. Labels with a null are left out.
 
-    Without rows of both labels the model gives every text the share of toxic rows.
+    The chosen ids go to the texts, not the other way round, and only terms leave a task. Of a repeated doc_id every text
+    counts. Without rows of both labels the model gives every text the share of toxic rows.
     """
     def slots(_: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> list:
         found, values, begin = term_slots(data, offsets)
         return [pa.ListArray.from_arrays(pa.array(begin, pa.int32()), pa.array(x)) for x in (found, values)]
 
-    chosen = labelled.where("text is not null and toxic is not null").select("text", F.col("toxic").cast("double"))
-    chosen = chosen.orderBy(F.xxhash64("text")).limit(rows)
-    terms = with_computed(chosen, "slots array<int>, counts array<float>", slots).drop("text").toArrow()
+    known = labels.where("doc_id is not null and toxic is not null").select("doc_id", F.col("toxic").cast("double"))
+    chosen = F.broadcast(lowest_hashes(known, "doc_id", rows, known.count()))
+    texts = docs.select("doc_id", "text").where("text is not null").join(chosen, "doc_id").withColumn("place", F.xxhash64("doc_id", "text"))
+    terms = with_computed(texts, "slots array<int>, counts array<float>", slots).drop("text").toArrow().sort_by("place")
     return FactorizationMachine.fit([(a.values.to_numpy(), b.values.to_numpy()) for a, b in zip(
         terms["slots"], terms["counts"], strict=True)], terms["toxic"].to_numpy())
 
@@ -139,6 +141,6 @@ def score_toxicity(docs: DataFrame, model: FactorizationMachine, threshold: floa
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from the labelled documents outside the held-out quarter."""
     docs = read(spark, folder, "documents", "doc_id", "text").withColumn("held_out", crc32_mod("doc_id", 4) == 2)
-    labels = read(spark, folder, "labels", "doc_id", "toxic")
-    model = fit_toxicity(docs.where(~F.col("held_out")).join(labels, "doc_id"))
+    labels = read(spark, folder, "labels", "doc_id", "toxic").where(crc32_mod("doc_id", 4) != 2)
+    model = fit_toxicity(docs, labels)
     return score_toxicity(docs, model).drop("text")

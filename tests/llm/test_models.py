@@ -20,11 +20,11 @@ def test_toxicity_on_unseen_texts(spark):
 
     rows = [(i, text(i % 4 == 0), int(i % 4 == 0)) for i in range(600)] + [(600, None, 1), (601, "x", None)]
     table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    model = fit_toxicity(table.where("doc_id < 400 or doc_id >= 600"))
+    model = fit_toxicity(table, table.where("doc_id < 400 or doc_id >= 600"))
     scored = score_toxicity(table, model).where("doc_id >= 400").collect()
     assert all(r.predicted == r.toxic for r in scored if r.doc_id < 600)
     assert all(0 <= r.score <= 1 for r in scored)
-    assert score_toxicity(table.limit(0), fit_toxicity(table.limit(0))).count() == 0
+    assert score_toxicity(table.limit(0), fit_toxicity(table.limit(0), table.limit(0))).count() == 0
 
 
 def test_secrets_are_found_by_their_form(spark):
