@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from eventlens.llm.frames import crc32_mod, read, saved, with_computed
 from eventlens.llm.words import NOT_SPACE, find_words, hash_slices, mix, packs
 
-#: Bytes of context at most, 7 for a key of 64 bits. A text's first bytes have zeros before them.
-DEPTH = 7
+#: Bytes of context; a key of 64 bits has room for 7. A text's first bytes have zeros before them.
+DEPTH = 5
 #: Grams are weighed in groups of about GROUP_KEYS; those that have their SHARED nearest bytes in common stay together.
 SHARED = 2
 GROUP_KEYS = 100_000
 #: Keys that a task holds before it passes their counts on, and keys of one table that is sent to all tasks.
-HELD_KEYS = 3_000_000
+HELD_KEYS = 600_000
 TABLE_KEYS = 1 << 22
 #: Counts of about so many of the most frequent words are sent to all tasks; the other words are joined.
 FREQUENT_WORDS = 1 << 20
