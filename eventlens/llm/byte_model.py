@@ -239,13 +239,15 @@ def score_texts(docs: DataFrame) -> DataFrame:
                 _per_text(np.where(known, np.log10(count + SMOOTHING), 0.0), begin),
                 pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array(hashes[~known].view(np.int64)))]
 
-    scored = with_computed(docs, "n_tokens long, n_known long, base_score double, _rare array<long>", by_words)
-    scored = scored.withColumn("score", F.lit(0.0))
     chances = saved(fit_contexts(seen))
-    parts = -(-chances.count() // TABLE_KEYS)
-    for part in range(parts):
-        scored = with_computed(scored, "score double", _by_bytes(_table(
-            spark, chances.where(F.pmod(F.xxhash64("key"), F.lit(parts)) == part), "chance")))
+    parts = max(1, -(-chances.count() // TABLE_KEYS))
+    first, *others = [_by_bytes(_table(spark, chances.where(F.pmod(F.xxhash64("key"), F.lit(parts)) == part), "chance"))
+                      for part in range(parts)]
+    # One Python worker for both models: each has its own copy of the tables.
+    scored = with_computed(docs, "n_tokens long, n_known long, base_score double, _rare array<long>, score double",
+                           lambda *rows: [*by_words(*rows), first(*rows)])
+    for more in others:
+        scored = with_computed(scored, "score double", lambda rows, *texts, more=more: [rows["score"].to_numpy() + more(rows, *texts)])
     scored = saved(scored.drop("text").withColumn("_row", F.monotonically_increasing_id()))
 
     end = words.where(F.col("key") == END).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
@@ -261,9 +263,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
 
 
 def _by_bytes(table):
-    def compute(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> list:
-        chances = table.value(grams(data, offsets), 0.0) / np.log(10)
-        return [_per_text(chances, offsets) + rows["score"].to_numpy()]
+    def compute(_: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        return _per_text(table.value(grams(data, offsets), 0.0) / np.log(10), offsets)
 
     return compute
 
