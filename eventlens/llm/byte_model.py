@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from eventlens.llm.frames import crc32_mod, read, saved, with_computed
 from eventlens.llm.words import NOT_SPACE, find_words, hash_slices, mix, packs
 
-#: Bytes of context; a key of 64 bits has room for 7. A text's first bytes have zeros before them.
-DEPTH = 5
+#: Bytes of context, unless asked for others, and the most that a key of 64 bits has room for.
+DEPTH, MOST = 5, 7
 #: Grams are weighed in groups of about GROUP_KEYS; those that have their SHARED nearest bytes in common stay together.
 SHARED = 2
 GROUP_KEYS = 100_000
@@ -28,20 +28,20 @@ END = int(mix(np.array([1], np.uint64)).view(np.int64)[0])
 SMOOTHING = 0.1
 
 
-def grams(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """For each byte its context, nearest byte first, and the byte itself, as one number."""
+def grams(data: np.ndarray, offsets: np.ndarray, depth: int) -> np.ndarray:
+    """For each byte its context, nearest byte first, and the byte itself, as one number. Before a text there are zeros."""
     keys = data.astype(np.uint64)
     begin, end = offsets[:-1], offsets[1:]
-    for back in range(1, DEPTH + 1):
+    for back in range(1, depth + 1):
         before = np.zeros(len(data), np.uint64)
         before[back:] = data[:-back]
         for i in range(back):
             before[(begin + i)[begin + i < end]] = 0
-        keys |= before << np.uint64(8 * (DEPTH + 1 - back))
+        keys |= before << np.uint64(8 * (MOST + 1 - back))
     return keys
 
 
-def count_keys(docs: DataFrame) -> DataFrame:
+def count_keys(docs: DataFrame, depth: int) -> DataFrame:
     """How often each word hash (is_word) and each gram occurs in the rows with ``learn``; grams of other rows count 0."""
     def merged(held: list) -> tuple[np.ndarray, np.ndarray]:
         keys, where = np.unique(np.concatenate([k for k, _ in held]), return_inverse=True)
@@ -62,7 +62,7 @@ def count_keys(docs: DataFrame) -> DataFrame:
 
         for rows, data, offsets in packs(batches):
             learn = np.asarray(rows["learn"].to_numpy(zero_copy_only=False), bool)
-            keys, of_learned = grams(data, offsets), np.repeat(learn, np.diff(offsets))
+            keys, of_learned = grams(data, offsets, depth), np.repeat(learn, np.diff(offsets))
             held[False].append(_counted(keys[of_learned]))
             unseen = np.unique(keys[~of_learned])
             held[False].append((unseen, np.zeros(len(unseen))))
@@ -98,7 +98,7 @@ def _kt(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1.0) - np.log(np.pi)
 
 
-def weigh(keys: np.ndarray, counts: np.ndarray, upper: list[pd.DataFrame] | None) -> pd.DataFrame:
+def weigh(keys: np.ndarray, counts: np.ndarray, upper: list[pd.DataFrame] | None, longest: int) -> pd.DataFrame:
     """Weigh contexts from the longest up; grams that share their SHARED nearest bytes have to come together.
 
     A byte is eight binary choices, each with a node in every context. Without ``upper``: the counts and log probability
@@ -111,12 +111,12 @@ def weigh(keys: np.ndarray, counts: np.ndarray, upper: list[pd.DataFrame] | None
         one = byte >> (7 - bit) & 1
         choice = 1 << bit | byte >> (8 - bit)
         chance = below = first = None
-        for depth in range(DEPTH, SHARED - 1, -1):
+        for depth in range(longest, SHARED - 1, -1):
             _, at, node = np.unique(_node(keys, choice, depth), return_index=True, return_inverse=True)
             ones, both = np.bincount(node, counts * one), np.bincount(node, counts)
             own = _kt(both - ones, ones)
             estimate = (np.where(one, ones[node], (both - ones)[node]) + 0.5) / (both[node] + 1)
-            if depth == DEPTH:
+            if depth == longest:
                 weighted, chance = own, estimate
             else:
                 weighted = np.logaddexp(own, np.bincount(node[first], below, len(at))) - np.log(2)
@@ -137,7 +137,7 @@ def weigh(keys: np.ndarray, counts: np.ndarray, upper: list[pd.DataFrame] | None
 
 def _node(keys: np.ndarray, choice: np.ndarray, depth: int) -> np.ndarray:
     """The node of a choice in the context of the ``depth`` nearest bytes, as one number."""
-    context = keys >> np.uint64(8 * (DEPTH - depth + 1)) if depth else np.zeros(len(keys), np.uint64)
+    context = keys >> np.uint64(8 * (MOST - depth + 1)) if depth else np.zeros(len(keys), np.uint64)
     return context << np.uint64(8) | choice.astype(np.uint64)
 
 
@@ -154,14 +154,14 @@ def short_contexts(nodes: pd.DataFrame) -> list[pd.DataFrame]:
     return upper
 
 
-def fit_contexts(counts: DataFrame) -> DataFrame:
+def fit_contexts(counts: DataFrame, depth: int) -> DataFrame:
     """The log probability of each gram (key, n), its last byte after the others, with all context lengths mixed."""
     def groups(upper: list[pd.DataFrame] | None):
         def run(rows: pd.DataFrame) -> pd.DataFrame:
-            return weigh(rows["key"].to_numpy().view(np.uint64), rows["n"].to_numpy(float), upper)
+            return weigh(rows["key"].to_numpy().view(np.uint64), rows["n"].to_numpy(float), upper, depth)
         return run
 
-    nearest = F.xxhash64(F.shiftrightunsigned("key", 8 * (DEPTH + 1 - SHARED)))
+    nearest = F.xxhash64(F.shiftrightunsigned("key", 8 * (MOST + 1 - SHARED)))
     nearest = counts.groupBy(F.pmod(nearest, F.lit(counts.count() // GROUP_KEYS + 1)).alias("nearest"))
     nodes = nearest.applyInPandas(groups(None), "node long, zeros double, ones double, below double")
     nodes = nodes.groupBy("node").agg(*[F.sum(c).alias(c) for c in ("zeros", "ones", "below")])
@@ -210,17 +210,19 @@ def _per_text(values: np.ndarray, begin: np.ndarray) -> np.ndarray:
     return np.diff(np.r_[0.0, np.cumsum(values)][begin])
 
 
-def score_texts(docs: DataFrame) -> DataFrame:
+def score_texts(docs: DataFrame, depth: int = DEPTH) -> DataFrame:
     """Score all texts with models learned from the rows whose boolean ``learn`` is true (null: false).
 
     Adds n_tokens (words and one end), n_known (those that the learned rows have), train_tokens, base_score (log10
     probability by smoothed word frequency) and score (log10 probability of the text's bytes by the context tree). A
     null or empty text has only its end as a token, and a score of 0. Repeated rows count as often as they occur. Columns
-    of these names are replaced. Gram tables over TABLE_KEYS are sent in parts, each with its own pass over the texts.
+    of these names are replaced. ``depth`` is the number of bytes of context, 2 to 7. Gram tables over TABLE_KEYS are sent in parts, each with its own pass over the texts.
     """
+    if not SHARED <= depth <= MOST:
+        raise ValueError(f"contexts have {SHARED} to {MOST} bytes")
     spark = docs.sparkSession
     docs = docs.withColumn("learn", F.coalesce("learn", F.lit(False)))
-    counts = saved(count_keys(docs))
+    counts = saved(count_keys(docs, depth))
     words, seen = counts.where("is_word").select("key", "n"), counts.where("not is_word").select("key", "n")
     sizes = words.groupBy(F.length(F.bin("n")).alias("size")).agg(F.count("*").alias("words"), F.sum("n").alias("n"))
     sizes = sizes.toPandas().sort_values("size", ascending=False)
@@ -239,9 +241,9 @@ def score_texts(docs: DataFrame) -> DataFrame:
                 _per_text(np.where(known, np.log10(count + SMOOTHING), 0.0), begin),
                 pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array(hashes[~known].view(np.int64)))]
 
-    chances = saved(fit_contexts(seen))
+    chances = saved(fit_contexts(seen, depth))
     parts = max(1, -(-chances.count() // TABLE_KEYS))
-    first, *others = [_by_bytes(_table(spark, chances.where(F.pmod(F.xxhash64("key"), F.lit(parts)) == part), "chance"))
+    first, *others = [_by_bytes(_table(spark, chances.where(F.pmod(F.xxhash64("key"), F.lit(parts)) == part), "chance"), depth)
                       for part in range(parts)]
     # One Python worker for both models: each has its own copy of the tables.
     scored = with_computed(docs, "n_tokens long, n_known long, base_score double, _rare array<long>, score double",
@@ -262,9 +264,9 @@ def score_texts(docs: DataFrame) -> DataFrame:
         - F.col("n_tokens") * whole}).drop("_row", "_rare", "_more", "_rest")
 
 
-def _by_bytes(table):
+def _by_bytes(table, depth: int):
     def compute(_: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        return _per_text(table.value(grams(data, offsets), 0.0) / np.log(10), offsets)
+        return _per_text(table.value(grams(data, offsets, depth), 0.0) / np.log(10), offsets)
 
     return compute
 

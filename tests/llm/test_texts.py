@@ -148,7 +148,7 @@ def test_scores_follow_long_contexts(spark):
     choose = random.Random(8)
     texts = [" ".join(f"{d}-----{d}" for d in choose.choices("123456789", k=50)) for _ in range(20)] + ["3-----3", "3-----4"]
     table = spark.createDataFrame([(i, t, i < 20) for i, t in enumerate(texts)], "doc_id long, text string, learn boolean")
-    scores = {r.doc_id: r.score for r in score_texts(table).collect()}
+    scores = {r.doc_id: r.score for r in score_texts(table, depth=7).collect()}
     assert scores[20] > scores[21] + 1
 
 
