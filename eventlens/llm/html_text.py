@@ -15,9 +15,14 @@ from pyspark.sql import functions as F
 from eventlens.llm.frames import read, with_computed
 from eventlens.llm.trees import Trees, fit_trees
 
-RAW = "script|style|textarea|noscript|template|svg|iframe|select|button|title"
-TOKEN = re.compile(rf"""<!--.*?(?:-->|\Z)|<(?P<raw>{RAW})\b.*?(?:</(?P=raw)\s*>|\Z)|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)"""
+#: Elements whose content is no text of the page. Without an end tag, only code reaches to the end of the page.
+SKIPPED = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.I) for tag in
+           "script style textarea noscript template svg iframe select button title".split()}
+CODE = ("script", "style")
+TOKEN = re.compile(r"""<!--(?:-?>|.*?(?:-->|\Z))|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)"""
                    r"""(?P<attributes>(?:"[^"]*"|'[^']*'|[^>"'])*+)>|</?[a-z!?][^>]*>""", re.I | re.S)
+#: A tag that ends itself; a slash at the end of a bare value belongs to the value.
+SELF_CLOSED = re.compile(r"""(?:^|[\s"'])/\Z""")
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 BLOCKS = set("""address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer
 form h1 h2 h3 h4 h5 h6 header html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul""".split())
@@ -27,6 +32,8 @@ ASIDE_TAGS = set("nav header footer aside form fieldset dialog menu".split())
 ASIDE_WORDS = set("""ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies copyright
 disclaimer discussion footer form header login masthead menu modal nav navbar navigation newsletter notice pagination popup
 promo related replies reply respond search share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split())
+#: Words that make a name tell of a state of the whole page, such as has-sidebar or comments-open.
+STATES = set("has have with without no not is open opened closed enabled disabled active inactive".split())
 MAIN_WORDS = set("article body content entry main post story text".split())
 
 #: Pages whose wording is used to lay out the labelled pages that the trees learn from.
@@ -45,15 +52,25 @@ class Page:
 
 def parse(source: str) -> Page:
     """Read a page as browsers do for blocks: missing end tags are added, stray ones ignored, scripts and forms' parts skipped."""
-    page, stack, at, link = Page(), [0], 0, False
-    for token in TOKEN.finditer(source):
+    page, stack, at, link, unended = Page(), [0], 0, False, set()
+    while token := TOKEN.search(source, at):
         if token.start() > at:
             page.pieces.append((stack[-1], html.unescape(source[at : token.start()]), link))
         at = token.end()
         tag = (token["tag"] or "").lower()
         if tag == "a":
             link = not token["end"]
-        elif tag in ("br", "hr") or token["raw"]:
+        elif tag in SKIPPED:
+            page.pieces.append((stack[-1], " ", False))
+            if not token["end"] and tag not in unended and not SELF_CLOSED.search(token["attributes"]):
+                end = SKIPPED[tag].search(source, at)
+                if end:
+                    at = end.end()
+                elif tag in CODE:
+                    at = len(source)
+                else:
+                    unended.add(tag)
+        elif tag in ("br", "hr"):
             page.pieces.append((stack[-1], " ", False))
         elif tag in BLOCKS and token["end"]:
             open_ = next((i for i in range(len(stack) - 1, 0, -1) if page.tags[stack[i]] == tag), 0)
@@ -71,8 +88,20 @@ def parse(source: str) -> Page:
     return page
 
 
+def named_aside(tag: str, attributes: str) -> bool:
+    """Whether a block's names say that it stands beside the article. Names of a state don't; an article's have to begin so."""
+    for name in " ".join(NAMES.findall(attributes)).lower().replace('"', " ").replace("'", " ").split():
+        words = re.findall(r"[a-z]+", name)
+        if not STATES.intersection(words) and not ASIDE_WORDS.isdisjoint(words[:1] if tag == "article" else words):
+            return True
+    return False
+
+
 def features(page: Page) -> np.ndarray:
-    """One row for each block: its tag, the words of its attributes, depth, density of its subtree, and its siblings."""
+    """One row for each block: its tag, the words of its attributes, depth, density of its subtree, and its siblings.
+
+    Names never set aside the page itself, its main element, or a block with a headline or article and half of all text.
+    """
     n = len(page.tags)
     own, links, stops = [0] * n, [0] * n, [0] * n
     for block, text, link in page.pieces:
@@ -81,6 +110,7 @@ def features(page: Page) -> np.ndarray:
         links[block] += size * link
         stops[block] += text.count(".") + text.count(",")
     text, below, children, depth = own[:], [1] * n, [0] * n, [0] * n
+    holds = [tag in ("main", "article", "h1") for tag in page.tags]
     for i in range(n - 1, 0, -1):
         parent = page.parents[i]
         text[parent] += text[i]
@@ -88,16 +118,18 @@ def features(page: Page) -> np.ndarray:
         stops[parent] += stops[i]
         below[parent] += below[i]
         children[parent] += 1
+        holds[parent] |= holds[i]
     rows, aside, main = [], [0] * n, [0] * n
     for i in range(n):
         parent, tag = page.parents[i], page.tags[i]
         words = set(re.findall(r"[a-z]+", " ".join(NAMES.findall(page.attributes[i])).lower())) if page.attributes[i] else ()
-        is_aside = tag in ASIDE_TAGS or any(w in ASIDE_WORDS for w in words)
+        outer = tag in ("", "html", "body", "main") or (holds[i] and 2 * text[i] >= text[0])
+        is_aside = tag in ASIDE_TAGS or (not outer and named_aside(tag, page.attributes[i]))
         is_main = tag in ("article", "main") or (not is_aside and any(w in MAIN_WORDS for w in words))
         depth[i] = depth[parent] + 1
         aside[i], main[i] = aside[parent] or is_aside, main[parent] or is_main
         rows.append([is_aside, is_main, aside[parent], main[parent], tag == "p", tag[:1] == "h" and tag[1:].isdigit(),
-                     tag == "li", depth[i], min(text[i], 2000), text[i] / below[i], links[i] / max(text[i], 1),
+                     tag == "li", depth[i], np.log1p(text[i]), text[i] / below[i], links[i] / max(text[i], 1),
                      stops[i] / max(text[i], 1), children[parent], text[i] / max(text[parent], 1), own[i] / max(text[i], 1)])
     return np.array(rows, float)
 
@@ -130,16 +162,21 @@ def labelled_page(texts: list[str], choose: random.Random) -> tuple[str, set[str
     some = lambda n: html.escape(" ".join(choose.choice(texts).split()[:n]))
     names, dropped = iter(range(1000)), set()
 
+    def other_name() -> str:
+        return "".join(choose.choices("bcdfgklmnprst", k=3)) + "-x"
+
     def side() -> str:
         part = f"part{next(names)}"
         dropped.add(part)
         word, tag = choose.choice(sorted(ASIDE_WORDS)), choose.choice(sorted(ASIDE_TAGS))
         style = choose.random()
         tag, attribute = (tag, "") if style < 0.4 else (choose.choice(["div", "section", "ul"]), f' class="{word}"')
+        links = lambda: "".join(f'<li><a href="/x">{some(3)}</a></li>' for _ in range(choose.randint(2, 8)))
         inner = choose.choice([
-            lambda: "".join(f'<li><a href="/x">{some(3)}</a></li>' for _ in range(choose.randint(2, 8))),
-            lambda: some(25), lambda: "".join(f"<p>{some(40)}</p>" for _ in range(choose.randint(1, 4))),
+            links, lambda: some(25), lambda: "".join(f"<p>{some(40)}</p>" for _ in range(choose.randint(1, 4))),
             lambda: f"<div><h3>{some(4)}</h3><p>{some(30)}</p></div>"])()
+        if style > 0.85:  # only its links tell what it is
+            tag, attribute, inner = "ul", f' class="{other_name()}"', links()
         return f'<{tag}{attribute} name="{part}">{inner}</{tag}>'
 
     def paragraph() -> str:
@@ -147,7 +184,8 @@ def labelled_page(texts: list[str], choose: random.Random) -> tuple[str, set[str
                                                           f"<blockquote>{some(30)}</blockquote>", f"<p>{some(2)}</p>"])
 
     wrap = choose.choice(["<article>{}</article>", "<main>{}</main>", '<div class="content">{}</div>', "<div>{}</div>",
-                          '<main><article class="post">{}</article></main>', '<div id="story"><div>{}</div></div>'])
+                          '<main><article class="post">{}</article></main>', '<div id="story"><div>{}</div></div>',
+                          f'<div class="{other_name()}"><section class="{other_name()}">{{}}</section></div>'])
     body = f"<h1>{some(8)}</h1>" + "".join(paragraph() for _ in range(choose.randint(1, 9)))
     if choose.random() < 0.3:
         body += side()

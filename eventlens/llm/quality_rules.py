@@ -32,8 +32,11 @@ def _repeated_words(words: Column) -> Column:
     """Words inside 3-word windows that occur twice or more.
 
     A window's hash gives up as many low bits as its position needs. Sorting these numbers puts equal windows side
-    by side and keeps their positions, at the cost of sorting plain integers.
+    by side and keeps their positions, at the cost of sorting plain integers. The few windows found so are compared
+    again by their whole hashes, since in a text of millions of words different ones share a shortened hash.
     """
+    whole = lambda i: F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2))
+
     def masked(mask: Column) -> Column:
         key = lambda word, i: F.xxhash64(word, F.get(words, i + 1), F.get(words, i + 2)).bitwiseAND(mask)
         keys = F.transform(F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))),
@@ -45,7 +48,13 @@ def _repeated_words(words: Column) -> Column:
         positive = lambda a, b: F.coalesce(same(a, b) & (a.bitwiseXOR(b) >= 0), F.lit(False))
         return lambda keys: let(F.sort_array(F.transform(
             F.filter(keys, lambda k, i: positive(k, F.get(keys, i - 1)) | positive(k, F.get(keys, i + 1))),
-            lambda k: k.bitwiseAND(-mask - 1))), covered)
+            lambda k: F.struct(whole(k.bitwiseAND(-mask - 1).cast("int")).alias("hash"), k.bitwiseAND(-mask - 1).alias("at")))),
+            confirmed)
+
+    def confirmed(found: Column) -> Column:
+        equal = lambda a, b: F.coalesce(a["hash"] == b["hash"], F.lit(False))
+        return let(F.sort_array(F.transform(
+            F.filter(found, lambda w, i: equal(w, F.get(found, i - 1)) | equal(w, F.get(found, i + 1))), lambda w: w["at"])), covered)
 
     def covered(at: Column) -> Column:
         gaps = F.transform(at, lambda p, i: F.least(F.lit(3), F.coalesce(F.get(at, i + 1) - p, F.lit(3))))
@@ -97,4 +106,5 @@ def apply_quality_rules(docs: DataFrame, min_kept: float = 0.5) -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Measures and verdict of every document."""
-    return apply_quality_rules(read(spark, folder, "documents", "doc_id", "text")).drop("text", "cleaned")
+    return apply_quality_rules(read(spark, folder, "documents", "doc_id", "text")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")

@@ -67,6 +67,29 @@ def test_main_text(spark, pages):
     assert found == {1: "Cats & dogs They live here, in peace, as they always did. All of them.", 2: "", 3: ""}
 
 
+TITLE, PARTS = "<h1>Title</h1>", [f"The {w} fell over the old town, and nobody minded it at all." for w in ("rain", "snow", "night")]
+STORY = "".join(f"<p>{p}</p>" for p in PARTS)
+MENU = '<ul class="menu"><li><a href="/">Home</a></li><li><a href="/news">News</a></li></ul>'
+LAYOUTS = {
+    "state of the page": f'<body class="single has-sidebar">{TITLE}{STORY}</body>',
+    "state of the article": f'<body>{MENU}<article class="post comments-open category-social">{TITLE}{STORY}</article></body>',
+    "picture that ends itself": f'<body><article><h1>Title<svg class="i"/></h1>{STORY}</article></body>',
+    "tag of the site's own": f"<body><article>{TITLE}<button-group></button-group>{STORY}</article></body>",
+    "button without an end": f"<body><main>{TITLE}<button class=x>{STORY}</main><script>var a = 1;</script></body>",
+    "wrapper named by its sidebar": f'<body><div class="layout-sidebar"><div>{TITLE}{STORY}</div><aside><p>More to read.</p></aside></div></body>',
+    "names that say nothing": f'<body>{MENU}<div class="x1"><div class="x2">{TITLE}{STORY}</div></div><footer><p>Us, 2024.</p></footer></body>',
+    "reader comments": f'<body><article>{TITLE}{STORY}</article><div class="comments-area"><h2>Two replies</h2><ol><li class="comment">'
+                       f'<article class="comment-body"><p>I liked this one.</p></article></li></ol></div></body>',
+}
+
+
+def test_main_text_of_many_layouts(spark, pages):
+    table = spark.createDataFrame([(name, f"<html><head><title>T</title></head>{body}</html>") for name, body in LAYOUTS.items()],
+                                  "page_id string, html string")
+    found = {r.page_id: r.text for r in extract_text(table, fit_blocks(pages)).collect()}
+    assert found == dict.fromkeys(LAYOUTS, " ".join(["Title", *PARTS]))
+
+
 def test_url_rules(spark):
     rules = spark.createDataFrame([("block", "example.com", "/a/"), ("allow", "www.Example.com", "/a/"), ("block", None, "/")],
                                   "verdict string, host string, path string")

@@ -59,6 +59,12 @@ def test_quality_measures(docs, empty):
     assert apply_quality_rules(empty).count() == 0
 
 
+def test_different_words_never_repeat(spark):
+    text = F.array_join(F.transform(F.sequence(F.lit(1), F.col("id")), lambda i: F.concat(F.lit("w"), i)), " ")
+    docs = spark.createDataFrame([(2_000_000,), (70,)], "id long").withColumn("text", text)
+    assert [r.n_repeat_words for r in apply_quality_rules(docs).select("n_repeat_words").collect()] == [0, 0]
+
+
 def test_long_lines_may_mention_a_notice(spark):
     story = " ".join(f"word{i}" for i in range(90)) + "."
     notice = "We use cookies to make this site better for all of our readers."
