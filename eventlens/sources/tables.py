@@ -38,9 +38,7 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
-def read_stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """Read a folder of Parquet files of one raw table as a stream, oldest file first."""
-    return (spark.readStream.schema(SCHEMAS[name])
-            .option("maxFilesPerTrigger", files_per_batch)
-            .option("latestFirst", "false")
-            .parquet(folder))
+def read_stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = 1) -> DataFrame:
+    """Read a folder of Parquet files of one raw table as a stream, oldest file first; None takes all files there at once."""
+    reader = spark.readStream.schema(SCHEMAS[name]).option("latestFirst", "false")
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)

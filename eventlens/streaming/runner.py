@@ -26,7 +26,7 @@ def run_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None], ch
     return writer.trigger(processingTime=processing_time or "10 seconds").start()
 
 
-def source(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1) -> DataFrame:
+def source(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = 1) -> DataFrame:
     return read_stream_table(spark, folder, table, files_per_batch)
 
 

@@ -31,6 +31,19 @@ def test_late_row_counts_only_in_open_windows(spark, tmp_path):
     assert got == {4 * 3600: 3}
 
 
+def test_all_files_there_can_form_one_batch(spark, tmp_path):
+    folder, work = str(tmp_path / "landing"), str(tmp_path / "work")
+    # made-up views: the earlier file holds the later views, so taken alone it would close the hour of the others
+    rows = [(i, 10, 1, "pv", T0 + i * 1800, i) for i in range(8)]
+    job = jobs.WindowCountsStream(spark, work, folder, "user_behavior", "epoch_s", [], "1 hour", "1 hour", count_col="views",
+                                  files_per_batch=None)
+    for files in ([rows[2:4], rows[:2]], [rows[6:], rows[4:6]]):
+        land(spark, folder, "user_behavior", files)
+        job.run()
+    assert {int(r["window_end"].timestamp()) - T0: r["views"] for r in job.result().collect()} == {h * 3600: 2 for h in range(1, 5)}
+    assert {r["batch"] for r in job.partials.read().select("batch").distinct().collect()} == {0, 1}
+
+
 def test_blacklist_stream_corrects_warning_on_late_click(spark, tmp_path):
     folder, work = str(tmp_path / "landing"), str(tmp_path / "work")
     # made-up click bot: 101 clicks, then a late click earlier than all of them
