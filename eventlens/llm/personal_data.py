@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm.frames import lowest_hashes, read, with_computed
+from eventlens.llm.frames import read, with_computed
 from eventlens.llm.trees import Trees, fit_trees
 
 Span = tuple[str, int, int]
@@ -26,11 +27,11 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 #: Long runs of digits or of key characters; most are harmless.
 CANDIDATE = re.compile(r"[A-Za-z0-9_+/=-]{16,}|[0-9(][0-9 ()./-]{6,}[0-9]")
 SECRET_NAME = re.compile(r"(?i)(token|secret|passw(or)?d|api[_-]?key|key)\W{0,6}$")
-#: Texts that may name a secret, told by Spark before any candidate is looked at.
-NAMES_SECRET = r"""(?i)(token|secret|passw(or)?d|key)\W{0,5}[=:]\s{0,5}["']?[A-Za-z0-9_+/=-]{16}"""
-#: Texts used for fitting, of those that name a secret and of the others each, and the share of right redactions that the
-#: threshold has to reach.
-FIT_TEXTS = 4_000
+#: The trees see a candidate's features in steps of this size, so that alike candidates can be counted together. The last
+#: three tell its context.
+STEPS = np.array([8, 1 / 16, 1 / 16, 1 / 16, 1 / 16, 1 / 4, 1 / 16, 1, 1, 1])
+CONTEXT = slice(7, 10)
+#: The share of right redactions that the threshold has to reach.
 PRECISION = 0.95
 
 
@@ -92,6 +93,10 @@ def named_secrets(rows: np.ndarray) -> np.ndarray:
     return (rows[:, 7] > 0) & (rows[:, 9] > 0) & (rows[:, 5] > 2.5)
 
 
+def coarse(rows: np.ndarray) -> np.ndarray:
+    return np.floor(rows / STEPS)
+
+
 @dataclass
 class Redactor:
     """Picks the candidates that the text names as secrets, and those that the trees tell by their form."""
@@ -100,7 +105,7 @@ class Redactor:
     threshold: float
 
     def picks(self, rows: np.ndarray) -> np.ndarray:
-        return named_secrets(rows) | (self.trees.chance(rows) >= self.threshold)
+        return named_secrets(rows) | (self.trees.chance(coarse(rows)) >= self.threshold)
 
     def spans(self, texts: list[str]) -> list[tuple[list[Span], list[Span]]]:
         """For each text its exact spans, and those that the trees add."""
@@ -112,33 +117,38 @@ class Redactor:
                 for known, (spans, _) in zip(exact, wide, strict=True)]
 
 
-def fit_redactor(docs: DataFrame, texts: int = FIT_TEXTS) -> Redactor:
+def count_candidates(docs: DataFrame) -> DataFrame:
+    """Candidates of all texts by their coarse features: steps, secret (whether named as one) and n."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = [r for t in batch["text"].to_pylist() for r in candidates(t, exact_spans(t))[1]]
+            rows = np.array(own, float).reshape(-1, len(STEPS))
+            kinds, n = np.unique(np.c_[coarse(rows), named_secrets(rows)], axis=0, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(list(kinds[:, :-1]), pa.list_(pa.float64())), pa.array(kinds[:, -1] > 0),
+                                              pa.array(n, pa.int64())], ["steps", "secret", "n"])
+
+    counts = docs.where("text is not null").select("text").mapInArrow(count, "steps array<double>, secret boolean, n long")
+    return counts.groupBy("steps", "secret").agg(F.sum("n").alias("n"))
+
+
+def fit_redactor(docs: DataFrame) -> Redactor:
     """Learn which candidates are secrets from those that the text itself names as such, as in ``token = "..."``.
 
-    However rare secrets are, up to ``texts`` of the texts that name one are used, and up to ``texts`` others, chosen by a
-    hash of the text. Each candidate also counts without its context, so that the format alone can tell a secret. A fifth
-    of either kind of text sets the threshold for the wanted precision, weighted by how many such texts there are.
+    Every candidate of every text counts, for the trees and for the threshold that gives the wanted precision. Those with the
+    same coarse features are one row with their number as its weight, so what is fitted stays small however many texts there
+    are. Each candidate also counts without its context, so that the format alone can tell a secret.
     """
-    some = docs.where(F.col("text").rlike("[A-Za-z0-9_+/=-]{16}|[0-9][0-9 ()./-]{6}"))
-    some = some.select("text", F.col("text").rlike(NAMES_SECRET).alias("named"))
-    parts = [np.empty((0, 12))]
-    for named, size in some.groupBy("named").count().orderBy("named").collect():
-        picked = lowest_hashes(some.where(F.col("named") == named), "text", texts, size).toLocalIterator()
-        found = [candidates(r.text, exact_spans(r.text))[1] for r in picked]
-        parts += [np.c_[np.array(own, float), np.full(len(own), i % 5 == 4), np.full(len(own), size / len(found))]
-                  for i, own in enumerate(found) if own]
-    found = np.concatenate(parts)
-    labels, plain = np.tile(named_secrets(found), 2), found.copy()
-    plain[:, 7:10] = 0
-    found = np.concatenate([found, plain])
-    rows, aside, weight = found[:, :10], found[:, 10] > 0, found[:, 11]
-    trees = fit_trees(docs.sparkSession, rows[~aside], labels[~aside])
-    chance = trees.chance(rows[aside])
-    order = np.argsort(-chance)
-    weight = weight[aside][order]
-    right = np.cumsum(labels[aside][order] * weight) / np.cumsum(weight)
+    table = count_candidates(docs).orderBy("steps", "secret").toArrow()
+    steps = np.array(table["steps"].to_pylist(), float).reshape(-1, len(STEPS))
+    plain = steps.copy()
+    plain[:, CONTEXT] = 0
+    rows = np.concatenate([steps, plain])
+    labels, n = (np.tile(table[c].to_numpy(), 2) for c in ("secret", "n"))
+    trees = fit_trees(docs.sparkSession, rows, labels, weights=n)
+    chance, level = np.unique(-trees.chance(rows).round(6), return_inverse=True)
+    right = np.cumsum(np.bincount(level, n * labels)) / np.cumsum(np.bincount(level, n))
     good = np.flatnonzero(right >= PRECISION)
-    return Redactor(trees, max(0.5, float(chance[order][good[-1]])) if len(good) else 2.0)
+    return Redactor(trees, max(0.5, float(-chance[good[-1]]) - 1e-6) if len(good) else 2.0)
 
 
 def find_personal_data(docs: DataFrame, redactor: Redactor) -> DataFrame:

@@ -45,14 +45,19 @@ def _nodes(node, found: list) -> int:
     return at
 
 
-def fit_trees(spark: SparkSession, rows: np.ndarray, labels: np.ndarray, trees: int = 12, depth: int = 4) -> Trees:
-    """Fit boosted trees; with one label only, that label's share is the answer to everything."""
+def fit_trees(spark: SparkSession, rows: np.ndarray, labels: np.ndarray, trees: int = 12, depth: int = 4,
+              weights: np.ndarray | None = None) -> Trees:
+    """Fit boosted trees; with one label only, that label's share is the answer to everything.
+
+    weights: how often each row counts, once by default.
+    """
     if len(labels) == 0 or labels.min() == labels.max():
         return Trees([], [], depth, float(labels[0]) if len(labels) else 0.0)
-    table = list(zip(rows.astype(float).tolist(), labels.astype(float).tolist(), strict=True))
-    frame = spark.createDataFrame(table, "features array<double>, label double").coalesce(1)
-    frame = frame.select(array_to_vector("features").alias("features"), "label").cache()
-    model = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, seed=7).fit(frame)
+    weights = np.ones(len(labels)) if weights is None else weights
+    table = list(zip(rows.astype(float).tolist(), labels.astype(float).tolist(), weights.astype(float).tolist(), strict=True))
+    frame = spark.createDataFrame(table, "features array<double>, label double, weight double").coalesce(1)
+    frame = frame.select(array_to_vector("features").alias("features"), "label", "weight").cache()
+    model = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, seed=7, weightCol="weight").fit(frame)
     frame.unpersist()
     found = []
     for tree in model.trees:

@@ -3,9 +3,10 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from eventlens.llm.html_text import extract_text, fit_blocks
-from eventlens.llm.personal_data import find_personal_data, fit_redactor, redact
+from eventlens.llm.personal_data import count_candidates, find_personal_data, fit_redactor, redact
 from eventlens.llm.toxicity import fit_toxicity, score_toxicity
 from eventlens.llm.url_rules import judge_urls
 
@@ -44,13 +45,21 @@ def test_rare_secrets_are_learned(spark):
     keys = ["".join(choose.choices("0123456789abcdef", k=40)) for _ in range(22)]
     rows = [(f"order {i} of 2024-01-02 2024-01-03 and {'=' * (16 + i % 9)}",) for i in range(2000)]
     rows += [(f'see token = "{k}" there',) for k in keys[:20]]
-    redactor = fit_redactor(spark.createDataFrame(rows, "text string"), texts=40)
+    redactor = fit_redactor(spark.createDataFrame(rows, "text string"))
     new = spark.createDataFrame([(f'token = "{keys[20]}"',), (f"it was {keys[21]} then",), rows[0]], "text string")
     assert [r.text for r in redact(new, redactor).collect()] == ['token = "<secret>"', "it was <secret> then", rows[0][0]]
-    one = fit_redactor(spark.createDataFrame(rows[:2001], "text string"), texts=40)
+    one = fit_redactor(spark.createDataFrame(rows[:2001], "text string"))
     assert [r.text for r in redact(new, one).collect()][0] == 'token = "<secret>"'
 
 
+def test_every_candidate_counts(spark):
+    # keys made up for this test
+    rows = spark.range(9000).selectExpr("""if(id % 3 = 0, concat('token = "', sha1(string(id)), '"'), concat(id, ' on 2024-01-02')) as text""")
+    counts = {r.secret: r.n for r in count_candidates(rows).groupBy("secret").agg(F.sum("n").alias("n")).collect()}
+    assert counts == {True: 3000, False: 6000}
+    assert count_candidates(rows.limit(0)).count() == 0
+
+
 @pytest.fixture(scope="module")
 def pages(spark):
     story = "<p>Rain fell over the old town, and nobody minded at all. The cat sat on a warm mat.</p>"
