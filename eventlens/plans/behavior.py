@@ -18,6 +18,7 @@ from eventlens.sources.tables import read_table
 
 HOT_ITEMS_N = 5
 RELATED_ITEMS_N = 5
+TASK_PAIRS = 1_000_000  # pairs of items that one task makes or counts
 ITEM_WINDOW, ITEM_SLIDE = "1 hour", "5 minutes"
 HOUR = "1 hour"
 
@@ -67,12 +68,13 @@ def hot_items_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
     return ranked.select("window_end", "category_id", "rank", "item_id", "views")
 
 
-def related_items_of(behavior: DataFrame, n: int = RELATED_ITEMS_N, block: int = 256) -> DataFrame:
+def related_items_of(behavior: DataFrame, n: int = RELATED_ITEMS_N, block: int = 256, task_pairs: int = TASK_PAIRS) -> DataFrame:
     """For each item, the ``n`` items most often viewed in the same visit, a visit being one shopper's local day.
 
     Items of a visit are dealt into blocks of about ``block``, and every two blocks meet on their own. So a shopper who views
-    very many items is spread over tasks, as a number of pairs that no visit can exceed. Pairs are counted before they are
-    sent, once for both of their items. Columns: item_id, rank, related_item_id, visits.
+    very many items is spread over tasks, as a number of pairs that no visit can exceed. Pairs are counted once for both of
+    their items. They are far more than the rows they come from, so the number of tasks follows the number of pairs, about
+    ``task_pairs`` each. Columns: item_id, rank, related_item_id, visits.
     """
     visit = ["user_id", "_day"]
     seen = views(behavior).where("item_id IS NOT NULL").select("user_id", local_day(F.col("epoch_s")).alias("_day"), "item_id").distinct()
@@ -81,8 +83,10 @@ def related_items_of(behavior: DataFrame, n: int = RELATED_ITEMS_N, block: int =
     others = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1))
     left = dealt.select(*visit, F.col("_own").alias("_row"), others.alias("_column"), "item_id")
     right = dealt.select(*visit, others.alias("_row"), F.col("_own").alias("_column"), F.col("item_id").alias("related_item_id"))
-    pairs = left.join(right, [*visit, "_row", "_column"]).where("item_id < related_item_id")
-    counted = pairs.groupBy("item_id", "related_item_id").agg(F.count(F.lit(1)).alias("visits"))
+    total = sizes.agg(F.sum(F.col("_n").cast("double") * (F.col("_n") - 1) / 2)).first()[0] or 0
+    tasks, meeting, pair = int(total // task_pairs) + 1, [*visit, "_row", "_column"], ["item_id", "related_item_id"]
+    pairs = left.repartition(tasks, *meeting).join(right.repartition(tasks, *meeting), meeting).where("item_id < related_item_id")
+    counted = pairs.select(*pair).repartition(tasks, *pair).groupBy(*pair).agg(F.count(F.lit(1)).alias("visits"))
     both = counted.select("visits", F.inline(F.array(
         F.struct("item_id", "related_item_id"), F.struct(F.col("related_item_id").alias("item_id"), F.col("item_id").alias("related_item_id")))))
     return top_n(both, n, "item_id", [F.desc("visits"), F.asc("related_item_id")]).select("item_id", "rank", "related_item_id", "visits")

@@ -1,5 +1,7 @@
 """Raw text files to tables. All lines are made up for the test, some of them damaged on purpose."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -73,3 +75,7 @@ def test_related_items_of_an_active_shopper(spark):
                 for r, o in enumerate(sorted((x for x in range(40) if x != i), key=lambda x: (-(i < 3 and x < 3), x))[:5])]
     for block in (256, 4):
         assert sorted(map(tuple, behavior.related_items_of(frame, block=block).collect())) == expected
+    spread = behavior.related_items_of(frame, task_pairs=50)
+    assert sorted(map(tuple, spread.collect())) == expected
+    plan = spread._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"RepartitionByExpression .*\], 16", plan)) == 3, plan  # 783 pairs
