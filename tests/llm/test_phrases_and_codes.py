@@ -10,7 +10,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from eventlens.llm.collocations import cut_score, find_collocations
+from eventlens.llm.collocations import PhraseSet, _shards, cut_score, find_collocations, frequent_slots
 from eventlens.llm.fingerprints import group_by_fingerprint, join_close, link_fingerprints, plan_probes
 from eventlens.llm.graph import components
 from eventlens.llm.vector_codes import compress_vectors, exact_products
@@ -54,6 +54,16 @@ def test_collocations(spark, least, most, best):
     assert find_collocations(docs.where("false"), least, most, best).count() == 0
 
 
+def test_only_frequent_phrases_are_spelled_out_however_small_the_shards(spark):
+    """One text to a shard, so that a single occurrence is a shard's share of what makes a phrase frequent; made up for this test."""
+    docs = spark.createDataFrame([(f"salt sea {i} wind", "en") for i in range(40)], "text string, lang string").repartition(40)
+    shards = docs.mapInArrow(_shards, "lang string, n long, words binary, codes binary")
+    known = PhraseSet()
+    known.add(frequent_slots(shards, 40, range(1, 2), known))
+    assert frequent_slots(shards, 40, range(1, 2), PhraseSet()).count() == 3
+    assert frequent_slots(shards, 40, range(2, 3), known).count() == 1
+
+
 def test_scores_past_64_bits(spark):
     rows = [(10**12 + 7, 10**15 + 9, 10**12 + 11, 10**14 + 1), (100, 1000, 100, 333)]
     scores = spark.createDataFrame(rows, "a long, n long, l long, r long").select(cut_score(*map(F.col, "anlr")))
