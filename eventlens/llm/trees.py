@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from math import isqrt
 
 import numpy as np
 from pyspark.ml.classification import GBTClassifier
@@ -57,7 +58,9 @@ def fit_trees(spark: SparkSession, rows: np.ndarray, labels: np.ndarray, trees:
     table = list(zip(rows.astype(float).tolist(), labels.astype(float).tolist(), weights.astype(float).tolist(), strict=True))
     frame = spark.createDataFrame(table, "features array<double>, label double, weight double").coalesce(1)
     frame = frame.select(array_to_vector("features").alias("features"), "label", "weight").cache()
-    model = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, seed=7, weightCol="weight").fit(frame)
+    # Spark looks for splits in only maxBins ** 2 rows, if there are more of them than that and than 10,000
+    bins = max(32, isqrt(len(labels)) + 1)
+    model = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, seed=7, weightCol="weight", maxBins=bins).fit(frame)
     frame.unpersist()
     found = []
     for tree in model.trees:

@@ -2,12 +2,14 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from eventlens.llm.html_text import extract_text, fit_blocks
 from eventlens.llm.personal_data import count_candidates, find_personal_data, fit_redactor, redact
 from eventlens.llm.toxicity import fit_toxicity, score_toxicity
+from eventlens.llm.trees import fit_trees
 from eventlens.llm.url_rules import judge_urls
 
 PLAIN = "the quick cat sat on a warm mat while rain fell over the old town and nobody minded at all".split()
@@ -60,6 +62,14 @@ def test_every_candidate_counts(spark):
     assert count_candidates(rows.limit(0)).count() == 0
 
 
+def test_splits_are_sought_in_all_rows(spark):
+    """A single row of 30,000 has the other label, and a value of its own; made up for this test."""
+    rows, labels = np.zeros((30_000, 1)), np.zeros(30_000)
+    rows[12_345] = labels[12_345] = 1
+    chance = fit_trees(spark, rows, labels, trees=2, depth=1, weights=np.where(labels > 0, 30_000, 1)).chance(np.array([[0.0], [1.0]]))
+    assert chance[0] < 0.5 < chance[1]
+
+
 @pytest.fixture(scope="module")
 def pages(spark):
     story = "<p>Rain fell over the old town, and nobody minded at all. The cat sat on a warm mat.</p>"
