@@ -10,7 +10,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from eventlens.llm.collocations import PhraseSet, _shards, cut_score, find_collocations, frequent_slots
+from eventlens.llm.collocations import PhraseSet, _shards, count_by_hash, cut_score, expand, find_collocations, frequent_slots, squeeze
 from eventlens.llm.fingerprints import group_by_fingerprint, join_close, link_fingerprints, plan_probes
 from eventlens.llm.graph import components
 from eventlens.llm.vector_codes import compress_vectors, exact_products
@@ -64,6 +64,24 @@ def test_only_frequent_phrases_are_spelled_out_however_small_the_shards(spark):
     assert frequent_slots(shards, 40, range(2, 3), known).count() == 1
 
 
+def test_each_frequent_phrase_is_one_row_however_many_shards_have_it(spark):
+    """One text to a shard; made up for this test."""
+    docs = spark.createDataFrame([(f"salt sea {i} wind", "en") for i in range(40)], "text string, lang string").repartition(40)
+    shards = docs.mapInArrow(_shards, "lang string, n long, words binary, codes binary")
+    shards = shards.withColumn("shard", F.monotonically_increasing_id()).localCheckpoint()
+    known = PhraseSet()
+    for length in (1, 2):
+        known.add(frequent_slots(shards, 40, range(length, length + 1), known))
+    rows = count_by_hash(shards, 40, 2, known).collect()
+    assert [r.f for r in rows] == [40] * 4
+    assert len({r.hash for r in rows}) == 4
+
+
+@pytest.mark.parametrize("numbers", [np.zeros(0, np.int32), np.array([0, -1, 2**31 - 1], np.int32), np.array([2**64 - 1, 0, 7], np.uint64)])
+def test_squeezed_numbers_come_back(numbers):
+    assert np.array_equal(expand(squeeze(numbers), numbers.dtype), numbers)
+
+
 def test_scores_past_64_bits(spark):
     rows = [(10**12 + 7, 10**15 + 9, 10**12 + 11, 10**14 + 1), (100, 1000, 100, 333)]
     scores = spark.createDataFrame(rows, "a long, n long, l long, r long").select(cut_score(*map(F.col, "anlr")))
