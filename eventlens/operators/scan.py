@@ -75,7 +75,7 @@ def states_before(chunks: DataFrame, by: Sequence[str], fan: int = 1024, levels:
     return groups.select(*by, F.expr(f"inline({begun})"))
 
 
-def prior_high_water(df: DataFrame, time_us: str, seq: str, out: str, bucket: int = 1 << 20) -> DataFrame:
+def prior_high_water(df: DataFrame, time_us: str, seq: str, out: str, bucket: int = 1 << 16) -> DataFrame:
     """Add ``out`` = the highest ``time_us`` among rows with a strictly lower ``seq`` (null for the first).
 
     This is the watermark a row sees when rows arrive in ``seq`` order. Arrival positions are cut into

@@ -29,6 +29,9 @@ from eventlens.sources.tables import SCHEMAS
 from eventlens.streaming.runner import run_batches, source, tagged_union, with_prior_max
 from eventlens.streaming.state import BatchTable, HighWater
 
+#: Partial counts that one task sums.
+ROWS_PER_TASK = 1 << 19
+
 
 class StreamJob:
     """Base: a work folder, named exactly-once tables, the high-water state and the run loop."""
@@ -239,15 +242,23 @@ class AccessLogStream(StreamJob):
         changed = self.partials.read(batch_id).where(F.col("batch") == batch_id).where(ends <= new).select("window_end")
         newly = self.partials.read(batch_id).where(fired_now).select("window_end")
         touched = changed.union(newly).distinct()
-        counts = (self.partials.read(batch_id).join(touched, "window_end", "left_semi")
-                  .groupBy("window_end", "url").agg(F.sum("views").alias("views")))
-        self.revisions.write(self._rank(counts), batch_id)
+        self.revisions.write(self._rank(self._counts(batch_id, touched)), batch_id)
+
+    def _counts(self, upto: int | None = None, among: DataFrame | None = None) -> DataFrame:
+        """GETs per URL and window, of the windows in ``among`` when given.
+
+        Partial counts compress so well that a small file holds millions, so their number sets the number of tasks.
+        """
+        rows = self.partials.read(upto)
+        tasks = rows.count() // ROWS_PER_TASK + 1
+        rows = rows if among is None else rows.join(among, "window_end", "left_semi")
+        return rows.repartition(tasks, "window_end", "url").groupBy("window_end", "url").agg(F.sum("views").alias("views"))
 
     def parsed(self) -> DataFrame:
         return self.requests.read().unionByName(self.quarantine.read()).drop("batch")
 
     def final_counts(self) -> DataFrame:
-        return self.partials.read().groupBy("window_end", "url").agg(F.sum("views").alias("views"))
+        return self._counts()
 
     def final_rankings(self) -> DataFrame:
         """The last ranking of every window: final counts ranked (equal to the last revision once closed)."""

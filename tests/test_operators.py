@@ -219,6 +219,15 @@ def test_neighbor_across_chunks_matches_lag(spark):
     assert got.select(cols).exceptAll(ref.select(cols)).count() == 0
 
 
+def test_a_million_arrivals_are_not_one_task(spark):
+    """Rows made up for this test."""
+    df = prior_high_water(spark.range(1_000_000).select(F.col("id").alias("seq"), F.col("id").alias("t")), "t", "seq", "m")
+    tasks = df.groupBy(F.spark_partition_id().alias("task")).agg(F.count("*").alias("rows"), F.sum(F.col("t") - F.col("m")).alias("steps")).collect()
+    assert sum(r.rows for r in tasks) == 1_000_000
+    assert sum(r.steps for r in tasks) == 999_999
+    assert max(r.rows for r in tasks) < 600_000
+
+
 def test_prior_high_water_and_running_sum(spark):
     rnd = random.Random(5)
     rows = [(i, rnd.randint(0, 1000)) for i in range(500)] + [(42, 5)]

@@ -132,3 +132,15 @@ def test_visitor_store_keeps_its_state_over_a_restart(spark, tmp_path):
     views = spark.createDataFrame(rows, SCHEMAS["user_behavior"]).where("behavior = 'pv'").withColumn("ts", F.timestamp_seconds("epoch_s"))
     assert _same(job.result(), bitmap_unique_visitors(views, "ts", "user_id"))
     assert job.store.read().where("batch = 3").isEmpty()  # views that were all seen before change nothing
+
+
+def test_the_number_of_page_counts_sets_the_number_of_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "ROWS_PER_TASK", 100)
+    job = jobs.AccessLogStream(spark, str(tmp_path / "work"), str(tmp_path / "landing"))
+    # made-up counts: 500 URLs in one window, each in two micro-batches
+    rows = spark.range(500).select(F.timestamp_seconds(F.lit(T0)).alias("window_end"), F.concat(F.lit("/"), "id").alias("url"), F.lit(2).alias("views"))
+    for batch in range(2):
+        job.partials.write(rows, batch)
+    counts = job.final_counts()
+    assert counts.rdd.getNumPartitions() == 11
+    assert {(r.views, r.n) for r in counts.groupBy("views").agg(F.count("*").alias("n")).collect()} == {(4, 500)}
